@@ -10,9 +10,12 @@ helpers number rows within a group with a range partitioning on the group
 3. a small table of per-(task, group) run lengths gives, by a prefix sum, the
    number of rows of the same group in earlier tasks.
 
-The order columns must make rows unique within a group so the numbering is
-deterministic when a task is recomputed.  Neighbors (previous / next row) are
-then plain equi-joins on ``(group, seq)``, which hash-partition evenly.
+Task ids and record numbers are not stable across recomputation, so the
+range-partitioned rows are written once with a reliable ``checkpoint`` (into
+the session's shared checkpoint folder) before both branches read them; this
+also cuts the lineage, so a lost executor never recomputes the sort.
+Neighbors (previous / next row) are then plain equi-joins on ``(group, seq)``,
+which hash-partition evenly.
 """
 
 from __future__ import annotations
@@ -20,8 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
-
+from learntrace.session import shared_root
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -40,6 +42,8 @@ def number_within(df: DataFrame, group: str, order: list[str | Column],
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    shared_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     runs = ranged.groupBy("_task", group).agg(
         F.count(F.lit(1)).alias("_run"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(
@@ -86,6 +90,8 @@ def kth_largest(df: DataFrame, col: str, ks: list[int],
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    shared_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_task").agg(
         F.count(F.lit(1)).alias("_run"), F.min("_mid").alias("_first"))
     earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,3 +102,30 @@ def kth_largest(df: DataFrame, col: str, ks: list[int],
     wanted = ranked.filter(F.col("_rank").isin([int(k) for k in ks])).select("_rank", "v")
     found = {int(r["_rank"]): float(r["v"]) for r in wanted.collect()}
     return {int(k): found.get(int(k)) for k in ks}
+
+
+def cumulative_within(numbered: DataFrame, group: str, cols: list[str],
+                      prefix: str = "before_", seq: str = "seq",
+                      block: int = 4096) -> DataFrame:
+    """Exclusive running sums of ``cols`` within ``group`` in ``seq`` order.
+
+    Rows are cut into blocks of ``block`` consecutive positions.  Sums inside a
+    block use a window over ``(group, block)``, which is bounded by the block
+    size; block totals (a table with one row per block) give the offsets of
+    earlier blocks.  So no task ever holds more than one block of a group.
+    """
+    blocked = numbered.withColumn("_block", F.floor(F.col(seq) / F.lit(block)))
+    inner = Window.partitionBy(group, "_block").orderBy(seq).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = blocked.select("*", *[
+        F.coalesce(F.sum(c).over(inner), F.lit(0)).alias("_in_" + c) for c in cols])
+    totals = blocked.groupBy(group, "_block").agg(*[F.sum(c).alias("_tot_" + c) for c in cols])
+    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select(group, "_block", *[
+        F.coalesce(F.sum("_tot_" + c).over(earlier), F.lit(0)).alias("_off_" + c)
+        for c in cols])
+    joined = local.join(offsets, [group, "_block"])
+    return joined.select(
+        *[c for c in numbered.columns],
+        *[(F.col("_off_" + c) + F.col("_in_" + c)).alias(prefix + c) for c in cols])
