@@ -31,11 +31,16 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def number_within(df: DataFrame, group: str, order: list[str | Column],
+def _names(group: str | list[str]) -> list[str]:
+    return [group] if isinstance(group, str) else list(group)
+
+
+def number_within(df: DataFrame, group: str | list[str], order: list[str | Column],
                   out: str = "seq", num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: 0-based position of each row within ``group`` in ``order``."""
     n = _partitions(df, num_partitions)
-    keys = [F.col(group)] + [F.col(o) if isinstance(o, str) else o for o in order]
+    group = _names(group)
+    keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
@@ -44,13 +49,13 @@ def number_within(df: DataFrame, group: str, order: list[str | Column],
     )
     shared_root(df.sparkSession)
     ranged = ranged.checkpoint(eager=True)
-    runs = ranged.groupBy("_task", group).agg(
+    runs = ranged.groupBy("_task", *group).agg(
         F.count(F.lit(1)).alias("_run"), F.min("_mid").alias("_first"))
-    earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(
+    earlier = Window.partitionBy(*group).orderBy("_task").rowsBetween(
         Window.unboundedPreceding, -1)
     runs = runs.withColumn("_before", F.coalesce(F.sum("_run").over(earlier), F.lit(0)))
-    numbered = ranged.join(runs.select("_task", group, "_before", "_first"),
-                           ["_task", group])
+    numbered = ranged.join(runs.select("_task", *group, "_before", "_first"),
+                           ["_task", *group])
     return numbered.withColumn(
         out, (F.col("_before") + F.col("_mid") - F.col("_first")).cast("long")
     ).drop("_task", "_mid", "_before", "_first")
@@ -61,17 +66,18 @@ def group_sizes(df: DataFrame, group: str, out: str = "n") -> DataFrame:
     return df.groupBy(group).agg(F.count(F.lit(1)).alias(out))
 
 
-def with_neighbor(numbered: DataFrame, group: str, cols: list[str], step: int,
+def with_neighbor(numbered: DataFrame, group: str | list[str], cols: list[str], step: int,
                   prefix: str, seq: str = "seq") -> DataFrame:
     """Attach ``cols`` of the row ``step`` places later (``step = -1``: earlier).
 
     Rows without such a neighbor get NULLs.  The join key ``(group, seq)`` is
     unique, so it partitions evenly whatever the group sizes.
     """
+    group = _names(group)
     other = numbered.select(
-        F.col(group), (F.col(seq) - F.lit(step)).alias(seq),
+        *group, (F.col(seq) - F.lit(step)).alias(seq),
         *[F.col(c).alias(prefix + c) for c in cols])
-    return numbered.join(other, [group, seq], "left")
+    return numbered.join(other, [*group, seq], "left")
 
 
 def kth_largest(df: DataFrame, col: str, ks: list[int],
@@ -104,7 +110,7 @@ def kth_largest(df: DataFrame, col: str, ks: list[int],
     return {int(k): found.get(int(k)) for k in ks}
 
 
-def cumulative_within(numbered: DataFrame, group: str, cols: list[str],
+def cumulative_within(numbered: DataFrame, group: str | list[str], cols: list[str],
                       prefix: str = "before_", seq: str = "seq",
                       block: int = 4096) -> DataFrame:
     """Exclusive running sums of ``cols`` within ``group`` in ``seq`` order.
@@ -114,18 +120,20 @@ def cumulative_within(numbered: DataFrame, group: str, cols: list[str],
     size; block totals (a table with one row per block) give the offsets of
     earlier blocks.  So no task ever holds more than one block of a group.
     """
+    group = _names(group)
     blocked = numbered.withColumn("_block", F.floor(F.col(seq) / F.lit(block)))
-    inner = Window.partitionBy(group, "_block").orderBy(seq).rowsBetween(
+    inner = Window.partitionBy(*group, "_block").orderBy(seq).rowsBetween(
         Window.unboundedPreceding, -1)
     local = blocked.select("*", *[
         F.coalesce(F.sum(c).over(inner), F.lit(0)).alias("_in_" + c) for c in cols])
-    totals = blocked.groupBy(group, "_block").agg(*[F.sum(c).alias("_tot_" + c) for c in cols])
-    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(
+    totals = blocked.groupBy(*group, "_block").agg(
+        *[F.sum(c).alias("_tot_" + c) for c in cols])
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(group, "_block", *[
+    offsets = totals.select(*group, "_block", *[
         F.coalesce(F.sum("_tot_" + c).over(earlier), F.lit(0)).alias("_off_" + c)
         for c in cols])
-    joined = local.join(offsets, [group, "_block"])
+    joined = local.join(offsets, [*group, "_block"])
     return joined.select(
         *[c for c in numbered.columns],
         *[(F.col("_off_" + c) + F.col("_in_" + c)).alias(prefix + c) for c in cols])
