@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from learntrace.operators.cleaning import questions_only
 
-_ALL = Window.partitionBy()
+
+def _whole_table() -> Window:
+    """Window over a whole bounded table (catalog or per-question counts)."""
+    return Window.partitionBy()
 
 
 def answer_counts(log: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def question_stats(log: DataFrame) -> DataFrame:
     return counts.select(
         "content_id", "attempts", "correct",
         difficulty(F.col("correct"), F.col("attempts")).alias("difficulty"),
-        popularity(F.col("attempts"), F.max("attempts").over(_ALL)).alias("popularity"),
+        popularity(F.col("attempts"), F.max("attempts").over(_whole_table())).alias("popularity"),
     )
 
 
@@ -79,7 +82,7 @@ def parse_tags(questions: DataFrame) -> DataFrame:
 
 def pad_tags(parsed: DataFrame, tags_col: str = "tags", out: str = "padded_tags") -> DataFrame:
     """Left-pad every tag list with zeros to the catalog's longest list."""
-    longest = F.max(F.size(tags_col)).over(_ALL)
+    longest = F.max(F.size(tags_col)).over(_whole_table())
     padded = F.concat(F.array_repeat(F.lit(0), (longest - F.size(tags_col)).cast("int")),
                       F.col(tags_col))
     result = parsed.withColumn(out, padded)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learntrace.functions.hashing import uniform_from_key
@@ -46,18 +46,20 @@ def check_params(n_rows: int, p: SplitParams) -> None:
         raise ValueError("epoch_valid_size must be in [0, valid_size]")
 
 
-def virtual_time(questions: DataFrame, seed: int, overall_max: int | None = None) -> DataFrame:
+def virtual_time(questions: DataFrame, seed: int, overall_max: int | None = None,
+                 uniform: Column | None = None) -> DataFrame:
     """Adds ``vt = timestamp + u * (overall max timestamp - user's max timestamp)``.
 
-    ``u`` is ``uniform_from_key(user_id, seed)``.  The overall maximum is a
-    single scalar read from an aggregate.
+    ``u`` is ``uniform_from_key(user_id, seed)`` unless ``uniform`` gives
+    another expression of ``user_id``.  The overall maximum is a single
+    scalar read from an aggregate.
     """
     if overall_max is None:
         overall_max = questions.agg(F.max("timestamp")).first()[0]
     user_max = questions.groupBy("user_id").agg(F.max("timestamp").alias("_user_max"))
     offsets = user_max.select(
         "user_id",
-        (uniform_from_key(F.col("user_id"), seed)
+        ((uniform if uniform is not None else uniform_from_key(F.col("user_id"), seed))
          * (F.lit(int(overall_max)) - F.col("_user_max"))).alias("_offset"))
     return questions.join(offsets, "user_id").withColumn(
         "vt", F.col("timestamp").cast("double") + F.col("_offset")).drop("_offset")
