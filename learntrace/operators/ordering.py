@@ -11,9 +11,9 @@ helpers number rows within a group with a range partitioning on the group
    number of rows of the same group in earlier tasks.
 
 Task ids and record numbers are not stable across recomputation, so the
-range-partitioned rows are written once with a reliable ``checkpoint`` (into
-the session's shared checkpoint folder) before both branches read them; this
-also cuts the lineage, so a lost executor never recomputes the sort.
+range-partitioned rows are written once as Parquet into the session's shared
+folder before both branches read them; this also cuts the lineage, so a lost
+executor never recomputes the sort.
 Neighbors (previous / next row) are then plain equi-joins on ``(group, seq)``,
 which hash-partition evenly.
 """
@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learntrace.session import shared_root
+from learntrace.session import materialize
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -47,8 +47,7 @@ def number_within(df: DataFrame, group: str | list[str], order: list[str | Colum
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    shared_root(df.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "numbered")
     runs = ranged.groupBy("_task", *group).agg(
         F.count(F.lit(1)).alias("_run"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy(*group).orderBy("_task").rowsBetween(
@@ -96,8 +95,7 @@ def kth_largest(df: DataFrame, col: str, ks: list[int],
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    shared_root(df.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "ranked")
     counts = ranged.groupBy("_task").agg(
         F.count(F.lit(1)).alias("_run"), F.min("_mid").alias("_first"))
     earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

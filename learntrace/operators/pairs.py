@@ -142,3 +142,84 @@ def target_pool(contexts: DataFrame, vectors: DataFrame) -> DataFrame:
         (F.sum(F.col("_w") * F.col("_v")) / F.sum("_w")).alias("pooled"))
     return contexts.select("row_id").join(agg, "row_id", "left").select(
         "row_id", F.coalesce("n_keys", F.lit(0)).cast("long").alias("n_keys"), "pooled")
+
+
+def vector_matrix(vectors: DataFrame, dim: int = VECTOR_DIM):
+    """Token-indexed matrix of question vectors (row ``question_id + 2``).
+
+    Question ids are ``smallint`` in the log, so the matrix has at most
+    32,769 rows (about 4 MB at 32 floats); anything larger is refused rather
+    than broadcast.
+    """
+    import numpy as np
+    stats = vectors.agg(F.count(F.lit(1)).alias("n"), F.max("question_id").alias("m")).first()
+    if stats["n"] and (stats["m"] > 32767 or stats["n"] > 32768):
+        raise ValueError("question vector catalog exceeds the smallint id domain")
+    rows = vectors.select("question_id", "vector").collect()
+    size = (stats["m"] or 0) + 3
+    mat = np.zeros((size, dim), dtype=np.float64)
+    for r in rows:
+        if r["question_id"] is not None and r["question_id"] >= 0 and r["vector"] is not None:
+            mat[r["question_id"] + 2, :] = np.asarray(r["vector"], dtype=np.float64)[:dim]
+    return mat
+
+
+def _lists(batch, name):
+    import numpy as np
+    col = batch.column(name)
+    n = batch.num_rows
+    flat = col.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(n, len(flat) // n if n else 0).astype(np.float64)
+
+
+def pooled_history_kernel(examples: DataFrame, vectors: DataFrame, keys: list[str],
+                          chunk: int = 128) -> DataFrame:
+    """Same result as ``pooled_history`` over strict causal pairs, computed per
+    window with NumPy: one similarity matrix per window instead of one row
+    per pair.  Windows are processed in Arrow batches on the executors; the
+    bounded vector matrix is broadcast.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    spark = examples.sparkSession
+    mat = spark.sparkContext.broadcast(vector_matrix(vectors))
+    key_fields = [examples.schema[k] for k in keys]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields) + \
+        ", q_slot int, n_keys bigint, pooled double"
+    math_sqrt_dim = float(VECTOR_DIM) ** 0.5
+
+    def run(batches):
+        m = mat.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            ids = _lists(batch, "input_ids").astype(np.int64)
+            ts = _lists(batch, "timestamp")
+            ys = _lists(batch, "target")
+            real = _lists(batch, "attention_mask") == 1
+            key_cols = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
+            for lo in range(0, batch.num_rows, chunk):
+                sl = slice(lo, lo + chunk)
+                v = m[np.clip(ids[sl], 0, len(m) - 1)] * (ids[sl] < len(m))[..., None]
+                sim = np.einsum("bqd,bkd->bqk", v, v)
+                lag = np.maximum(ts[sl][:, :, None] - ts[sl][:, None, :], 0) / 60000.0
+                scale = math_sqrt_dim + 2.5 - 2.5 / (lag + 1.0)
+                w = np.exp(sim / scale)
+                width = ids.shape[1]
+                lower = np.tril(np.ones((width, width), dtype=bool), -1)
+                ok = lower[None] & real[sl][:, :, None] & real[sl][:, None, :]
+                w = np.where(ok, w, 0.0)
+                n_keys = ok.sum(axis=2)
+                num = (w * ys[sl][:, None, :]).sum(axis=2)
+                den = w.sum(axis=2)
+                b_idx, q_idx = np.nonzero(n_keys > 0)
+                arrays = [pa.array(kc[sl][b_idx]) for kc in key_cols]
+                arrays += [pa.array(q_idx.astype(np.int32)),
+                           pa.array(n_keys[b_idx, q_idx].astype(np.int64)),
+                           pa.array(num[b_idx, q_idx] / den[b_idx, q_idx])]
+                yield pa.RecordBatch.from_arrays(
+                    arrays, names=[*keys, "q_slot", "n_keys", "pooled"])
+
+    cols = [*keys, "input_ids", "timestamp", "target", "attention_mask"]
+    return examples.select(*cols).mapInArrow(run, schema)

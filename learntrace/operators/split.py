@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from learntrace.functions.hashing import uniform_from_key
 from learntrace.operators.ordering import kth_largest
+from learntrace.session import materialize
 
 
 @dataclass(frozen=True)
@@ -105,6 +106,7 @@ def virtual_time_split(questions: DataFrame, params: SplitParams | None = None,
     stats = questions.agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("m")).first()
     n_rows = int(stats["n"])
     params = params or default_params(n_rows, seed)
-    with_vt = virtual_time(questions, params.seed, stats["m"])
+    # Written once: both the cut search and every later step read these rows.
+    with_vt = materialize(virtual_time(questions, params.seed, stats["m"]), "virtual_time")
     cuts = exact_cuts(with_vt, n_rows, params)
     return apply_cuts(with_vt, cuts), params, cuts
