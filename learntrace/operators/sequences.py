@@ -17,12 +17,13 @@ response tokens ``answer + 2`` (2 wrong, 3 right).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learntrace.operators.cleaning import elapsed_seconds
 from learntrace.operators.history import with_part_token
 from learntrace.operators.ordering import number_within
+from learntrace.session import materialize
 
 ORDER = ["timestamp", "row_id"]
 
@@ -142,6 +143,28 @@ def reference_window_candidates(train: DataFrame, questions: DataFrame, width: i
         "input_ids")
 
 
+def context_rows(items: DataFrame, width: int) -> DataFrame:
+    """Rows that can enter a context, with ``p`` = position in the whole history.
+
+    The hold-out is a suffix of each history, so only the hold-out rows and
+    the last ``W - 1`` training rows matter.  The training tail is a top-k per
+    user, which Spark limits inside each task before the shuffle, so a long
+    history never moves whole; only hold-out rows are numbered in full.
+    """
+    train = items.filter(F.col("split") == "train")
+    n_train = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_train"))
+    latest = Window.partitionBy("user_id").orderBy(F.desc("timestamp"), F.desc("row_id"))
+    tail = train.withColumn("_back", F.row_number().over(latest)).filter(
+        F.col("_back") <= F.lit(width - 1))
+    tail = tail.join(n_train, "user_id").withColumn(
+        "p", (F.col("n_train") - F.col("_back")).cast("long")).drop("_back", "n_train")
+    valid = number_within(items.filter(F.col("split") == "valid"), "user_id", ORDER, "_v")
+    valid = valid.join(n_train, "user_id", "left").withColumn(
+        "p", (F.coalesce(F.col("n_train"), F.lit(0)) + F.col("_v")).cast("long")
+    ).drop("_v", "n_train")
+    return tail.unionByName(valid)
+
+
 def evaluation_contexts(split: DataFrame, questions: DataFrame, width: int = 100) -> DataFrame:
     """One point-in-time context per hold-out row (the target).
 
@@ -151,15 +174,11 @@ def evaluation_contexts(split: DataFrame, questions: DataFrame, width: int = 100
     elapsed time is that of the first frame row with its timestamp.
     Timestamps pad with -1, everything else with 0.
     """
-    items = slot_items(split, questions)
-    numbered = number_within(
-        items.select("user_id", "timestamp", "row_id", "tok", "part_token", "el", "y",
-                     "split", "is_epoch_valid"), "user_id", ORDER, "p")
-    train_rows = split.filter(F.col("split") == "train").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_train"))
-    # Only the last W - 1 training rows of a user can enter a context.
-    needed = numbered.join(train_rows, "user_id", "left").filter(
-        F.col("p") >= F.coalesce(F.col("n_train"), F.lit(0)) - F.lit(width - 1))
+    items = slot_items(split, questions).select(
+        "user_id", "timestamp", "row_id", "tok", "part_token", "el", "y", "split",
+        "is_epoch_valid")
+    # Read twice below (frames and targets), so written once.
+    needed = materialize(context_rows(items, width), "context_rows")
     block = F.floor(F.col("p") / F.lit(width))
     item = F.struct("p", "timestamp", "tok", "part_token", "el", "y")
     spread = needed.select("user_id", item.alias("it"), F.explode(F.array(
