@@ -120,7 +120,7 @@ WHERE l.content_type_id = 0"""
 
 def point_in_time_user_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """History features of every question row from strictly earlier times only."""
-    return hs.point_in_time_features(Tables(spark, data_dir).log())
+    return hs.point_in_time_features(Tables(spark, data_dir).question_log())
 
 
 POINT_IN_TIME_USER_FEATURES_SQL = CLEAN_LOG_CTE + """,
@@ -143,7 +143,7 @@ FROM q JOIN s USING (user_id, "timestamp")"""
 def user_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's whole question history as ordered parallel arrays."""
     t = Tables(spark, data_dir)
-    return hs.user_sequences(t.log(), t.questions())
+    return hs.user_sequences(t.question_log(), t.questions())
 
 
 USER_SEQUENCES_SQL = CLEAN_LOG_CTE + """

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from learntrace.operators import metrics as mt
 from learntrace.operators.bundles import BUNDLE_KEY
-from learntrace.operators.cleaning import questions_only
 from learntrace.operators.history import point_in_time_features
 from learntrace.plans.report_jobs import LABELLED_PREDICTIONS_CTE, _auc_sql, labelled_predictions
 from learntrace.plans.tables import CLEAN_LOG_CTE, Tables
@@ -102,7 +101,7 @@ def cold_start_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC per run and epoch by the user's number of earlier answers:
     '0', '1-9', '10-99' or '100+'."""
     t = Tables(spark, data_dir)
-    history = point_in_time_features(questions_only(t.log())).select("row_id", "prior_attempts")
+    history = point_in_time_features(t.question_log()).select("row_id", "prior_attempts")
     a = F.col("prior_attempts")
     band = F.when(a == 0, "0").when(a < 10, "1-9").when(a < 100, "10-99").otherwise("100+")
     lab = labelled_predictions(t).join(history, "row_id").withColumn("history_band", band)

@@ -16,7 +16,7 @@ from learntrace.plans.tables import CLEAN_LOG_CTE, Tables
 
 def question_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Difficulty and popularity of every answered question over the whole log."""
-    return qs.question_stats(Tables(spark, data_dir).log())
+    return qs.question_stats(Tables(spark, data_dir).question_log())
 
 
 QUESTION_STATS_SQL = CLEAN_LOG_CTE + """,
@@ -33,7 +33,7 @@ FROM counts"""
 def questions_with_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question catalog with difficulty and popularity; never-answered questions get 0."""
     t = Tables(spark, data_dir)
-    return qs.attach_question_stats(t.questions(), qs.question_stats(t.log())).select(
+    return qs.attach_question_stats(t.questions(), qs.question_stats(t.question_log())).select(
         "question_id", "part", "attempts", "difficulty", "popularity")
 
 
@@ -71,7 +71,7 @@ FROM parsed"""
 def tag_difficulty_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, right answers and difficulty per question tag."""
     t = Tables(spark, data_dir)
-    return qs.tag_difficulty(t.log(), t.questions())
+    return qs.tag_difficulty(t.question_log(), t.questions())
 
 
 TAG_DIFFICULTY_SQL = CLEAN_LOG_CTE + """,
@@ -91,7 +91,7 @@ FROM tagged GROUP BY tag"""
 def question_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question dimension: dense codes, answer key, part, padded tags, statistics."""
     t = Tables(spark, data_dir)
-    return qs.question_dimension(t.questions(), qs.question_stats(t.log()))
+    return qs.question_dimension(t.questions(), qs.question_stats(t.question_log()))
 
 
 QUESTION_DIMENSION_SQL = "WITH padded AS (" + PAD_QUESTION_TAGS_SQL + \

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from learntrace.operators import metrics as mt
 from learntrace.operators import profile as pf
-from learntrace.operators.cleaning import questions_only
 from learntrace.plans.tables import CLEAN_LOG_CTE, Tables
 
 
@@ -43,7 +42,7 @@ SELECT (SELECT COUNT(*) FROM interactions) AS delivered_rows,
 
 def profile_interaction_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every column of the question rows."""
-    return pf.describe_columns(questions_only(Tables(spark, data_dir).log()))
+    return pf.describe_columns(Tables(spark, data_dir).question_log())
 
 
 PROFILE_INTERACTION_LOG_SQL = CLEAN_LOG_CTE + """,
@@ -84,12 +83,12 @@ SELECT column_name, statistic, value FROM flag
 
 def approx_profile_quartiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based quartiles of every numeric column of the question rows."""
-    return pf.approx_quartiles(questions_only(Tables(spark, data_dir).log()))
+    return pf.approx_quartiles(Tables(spark, data_dir).question_log())
 
 
 def interaction_value_domains_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values, NULL included, of the categorical columns on question rows."""
-    return pf.value_domains(questions_only(Tables(spark, data_dir).log()))
+    return pf.value_domains(Tables(spark, data_dir).question_log())
 
 
 INTERACTION_VALUE_DOMAINS_SQL = CLEAN_LOG_CTE + """,
@@ -111,7 +110,7 @@ def labelled_predictions(t: Tables) -> DataFrame:
     """Predictions once per (run, epoch, row), non-NULL, with the row's answer as label."""
     preds = t.predictions().dropDuplicates(["run_name", "epoch", "row_id"]).filter(
         F.col("probability").isNotNull())
-    labels = questions_only(t.log()).select(
+    labels = t.question_log().select(
         "row_id", "content_id", F.col("answered_correctly").cast("int").alias("label"))
     return preds.join(labels, "row_id")
 

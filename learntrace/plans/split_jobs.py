@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from learntrace.operators import questions as qs
 from learntrace.operators import split as sp
-from learntrace.operators.cleaning import questions_only
 from learntrace.operators.ordering import number_within
 from learntrace.plans.tables import CLEAN_LOG_CTE, Tables
 from learntrace.session import new_output_dir
@@ -21,7 +20,7 @@ SEED = 1029
 
 def split_questions(t: Tables, seed: int = SEED) -> tuple[DataFrame, sp.SplitParams, sp.SplitCuts]:
     """Question rows (each delivery once) with ``vt``, ``split`` and ``is_epoch_valid``."""
-    return sp.virtual_time_split(questions_only(t.log()), seed=seed)
+    return sp.virtual_time_split(t.question_log(), seed=seed)
 
 
 def written_split(spark: SparkSession, t: Tables, seed: int = SEED) -> DataFrame:
@@ -174,7 +173,7 @@ FROM questions q LEFT JOIN stats s ON s.content_id = q.question_id"""
 
 def approx_split_cuts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split cuts from a quantile sketch, with exact row counts for those cuts."""
-    q = questions_only(Tables(spark, data_dir).log())
+    q = Tables(spark, data_dir).question_log()
     stats = q.agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("m")).first()
     n_rows = int(stats["n"])
     params = sp.default_params(n_rows, SEED)

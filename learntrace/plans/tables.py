@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learntrace.operators.cleaning import clean_log
+from learntrace.operators.cleaning import clean_log, questions_only
 from learntrace.sources.readers import (
     read_interactions,
     read_lectures,
@@ -37,6 +37,15 @@ class Tables:
         """The log with NaN elapsed times as NULL and repeated deliveries once."""
         return clean_log(self.raw_log())
 
+    def question_log(self) -> DataFrame:
+        """Question rows of the cleaned log.
+
+        The filter runs before the dedupe, so it reaches the Parquet scan and
+        lecture rows never enter the shuffle; copies of a delivery are
+        identical, so filtering first gives the same rows.
+        """
+        return clean_log(questions_only(self.raw_log()))
+
     def questions(self) -> DataFrame:
         return read_questions(self.spark, self.path("questions"))
 
