@@ -107,9 +107,9 @@ def training_windows(train: DataFrame, questions: DataFrame, width: int = 100,
     })
 
 
-def reference_window_candidates(train: DataFrame, questions: DataFrame, width: int = 100,
+def content_dedupe_window_candidates(train: DataFrame, questions: DataFrame, width: int = 100,
                                 stride: int = 100) -> DataFrame:
-    """Window candidates under the original dedupe rule.
+    """Window candidates under the content-based dedupe rule.
 
     Candidate ``k`` starts at ``min(kS, max(0, n - W))``.  When ``n >= W`` a
     candidate with ``kS > 0`` and ``kS + W >= n`` is dropped if its question

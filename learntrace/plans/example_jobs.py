@@ -1,6 +1,6 @@
 """Jobs that build, write and reshape training and evaluation examples.
 
-Window size and stride are 100 as in the original configuration; the split
+Window size and stride default to 100; the split
 is the virtual-time split of ``split_jobs``.  Reference SQL (DuckDB) states
 the same examples with window functions and list aggregates.
 """
@@ -51,11 +51,11 @@ def evaluation_example_export_job(spark: SparkSession, data_dir: str) -> DataFra
     return write_examples(spark, build_evaluation_examples(t), "evaluation_examples")
 
 
-def train_windows_reference_dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window candidates under the original tail-dedupe rule."""
+def train_windows_content_dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window candidates under the content-based tail dedupe rule."""
     t = Tables(spark, data_dir)
     split, _, _ = split_questions(t)
-    return sq.reference_window_candidates(split.filter(F.col("split") == "train"),
+    return sq.content_dedupe_window_candidates(split.filter(F.col("split") == "train"),
                                           t.questions(), WINDOW, STRIDE)
 
 
@@ -131,7 +131,7 @@ SELECT user_id, window_start,
          AS decoder_attention_mask
 FROM full_win"""
 
-TRAIN_WINDOWS_REFERENCE_DEDUPE_SQL = TRAINING_WINDOWS_CTE + """,
+TRAIN_WINDOWS_CONTENT_DEDUPE_SQL = TRAINING_WINDOWS_CTE + """,
 cands AS (
   SELECT user_id, n, CAST(k // 100 AS INTEGER) AS candidate,
          LEAST(k, GREATEST(0, n - 100)) AS ws,

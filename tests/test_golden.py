@@ -96,9 +96,9 @@ def test_window_dedupe_modes(golden_log, golden_questions):
     starts = {(r["user_id"], r["window_start"])
               for r in sq.training_windows(q, golden_questions, 3, 3).collect()}
     assert (1, 0) in starts and (1, 3) in starts
-    ref = sq.reference_window_candidates(q, golden_questions, 3, 3).collect()
+    ref = sq.content_dedupe_window_candidates(q, golden_questions, 3, 3).collect()
     assert sorted((r["user_id"], r["window_start"]) for r in ref if r["user_id"] == 1) == [(1, 0)]
-    ref = sq.reference_window_candidates(q, golden_questions, 4, 1).collect()
+    ref = sq.content_dedupe_window_candidates(q, golden_questions, 4, 1).collect()
     assert sorted((r["candidate"], r["window_start"]) for r in ref if r["user_id"] == 2) == \
         [(0, 0), (1, 0)]
     once = sq.training_windows(q, golden_questions, 4, 1).filter("user_id = 2").count()
