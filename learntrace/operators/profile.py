@@ -1,9 +1,10 @@
 """Profiling of the log: health summary, column statistics and value domains.
 
 Exact quartiles are order statistics: values of all numeric columns are put
-in one long table and numbered within each column with the range-partitioned
-``number_within``, so even though there are only nine groups, no task holds a
-whole column.  Moments are one partial + final aggregate.
+in one long table, counted per distinct value, and the distinct values are
+numbered within each column with the range-partitioned ``number_within``, so
+even though there are only nine groups, no task holds a whole column.
+Moments are one partial + final aggregate.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from learntrace.operators.bundles import BUNDLE_KEY
 from learntrace.operators.cleaning import nan_to_null
-from learntrace.operators.ordering import number_within
+from learntrace.operators.ordering import cumulative_within, number_within
 
 NUMERIC_COLUMNS = [
     "row_id", "timestamp", "user_id", "content_id", "content_type_id",
@@ -42,25 +43,35 @@ def exact_quantiles(long: DataFrame, counts: DataFrame,
                     probs: list[tuple[float, str]] = QUARTILES) -> DataFrame:
     """Linearly interpolated quantiles at position ``p (n - 1)`` per column.
 
-    ``counts`` holds ``(column_name, count)``; only the two order statistics
-    around each position are kept before the final per-column aggregate.
+    ``counts`` holds ``(column_name, count)``.  Values are first counted per
+    distinct value (a partial aggregate, so low-cardinality columns shrink to
+    a handful of rows); the distinct values are then numbered in order with
+    running counts, and each wanted position is read from the value whose
+    run of positions covers it.
     """
-    numbered = number_within(long, "column_name", ["value"])
+    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
+    numbered = number_within(per_value, "column_name", ["value"])
+    runs = cumulative_within(numbered, "column_name", ["c"])
     pos = {name: F.lit(p) * (F.col("count") - F.lit(1)) for p, name in probs}
     marks = counts.select("column_name", *[
         e for name, p in pos.items() for e in (
             F.floor(p).alias(f"lo_{name}"), F.ceil(p).alias(f"hi_{name}"),
             (p - F.floor(p)).alias(f"fr_{name}"))])
-    joined = numbered.join(F.broadcast(marks), "column_name")
+    joined = runs.join(F.broadcast(marks), "column_name")
+
+    def covers(position: str):
+        return (F.col("before_c") <= F.col(position)) & \
+            (F.col(position) < F.col("before_c") + F.col("c"))
+
     keep = None
     for name in pos:
-        cond = (F.col("seq") == F.col(f"lo_{name}")) | (F.col("seq") == F.col(f"hi_{name}"))
+        cond = covers(f"lo_{name}") | covers(f"hi_{name}")
         keep = cond if keep is None else keep | cond
     picked = joined.filter(keep)
     aggs = []
     for name in pos:
-        lo = F.max(F.when(F.col("seq") == F.col(f"lo_{name}"), F.col("value")))
-        hi = F.max(F.when(F.col("seq") == F.col(f"hi_{name}"), F.col("value")))
+        lo = F.max(F.when(covers(f"lo_{name}"), F.col("value")))
+        hi = F.max(F.when(covers(f"hi_{name}"), F.col("value")))
         aggs.append((lo + (hi - lo) * F.first(f"fr_{name}")).alias(name))
     return picked.groupBy("column_name").agg(*aggs)
 
