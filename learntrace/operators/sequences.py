@@ -6,7 +6,8 @@ Histories are never gathered whole.  Rows are numbered within their user
 * a training row is sent to the (at most ``ceil(W / S) + 1``) windows that
   cover it and rows are grouped by ``(user_id, window_start)``, so no group
   exceeds ``W`` rows;
-* for evaluation, rows are grouped into blocks of ``W`` positions, each row
+* for evaluation, only hold-out rows and each user's last ``W - 1`` training
+  rows are kept; they are grouped into blocks of ``W`` positions, each row
   also joining the following block, so a target's frame (itself and up to
   ``W - 1`` earlier rows) always lies inside one group of at most ``2 W``.
 
@@ -107,8 +108,8 @@ def training_windows(train: DataFrame, questions: DataFrame, width: int = 100,
     })
 
 
-def content_dedupe_window_candidates(train: DataFrame, questions: DataFrame, width: int = 100,
-                                stride: int = 100) -> DataFrame:
+def content_dedupe_window_candidates(train: DataFrame, questions: DataFrame,
+                                     width: int = 100, stride: int = 100) -> DataFrame:
     """Window candidates under the content-based dedupe rule.
 
     Candidate ``k`` starts at ``min(kS, max(0, n - W))``.  When ``n >= W`` a
