@@ -19,6 +19,7 @@ from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -189,8 +190,8 @@ def truncate_texts(counted: DataFrame, budget: int, keep: list[str],
     """Cut texts with recorded steps to at most ``budget`` tokens, as ``text_cut``."""
 
     @F.pandas_udf("int")
-    def cut(steps):
-        return steps.map(lambda s: longest_prefix(s, budget))
+    def cut(steps: pd.Series) -> pd.Series:
+        return pd.Series([longest_prefix(s, budget) for s in steps], dtype="int32")
 
     return counted.select(*[F.col(f"`{c}`") for c in keep], F.substring(
         F.coalesce(F.col(f"`{text}`"), F.lit("")), F.lit(1), cut("token_steps")).alias("text_cut"))
