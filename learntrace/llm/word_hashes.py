@@ -56,6 +56,14 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(ends, starts, side="right")
 
 
+def word_shingles(hashes: np.ndarray, words: int = SHINGLE_WORDS) -> np.ndarray:
+    """One hash for each run of ``words`` neighbouring words."""
+    whole = np.zeros(max(len(hashes) - words + 1, 0), np.uint64)
+    for i in range(words):
+        whole += hashes[i:i + len(whole)] * (BASE ** np.uint64(i + 1))
+    return mix(whole)
+
+
 def shingles(texts: list[str], words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """The distinct word shingles of each text, and the numbers of their texts, in order.
 
@@ -64,11 +72,9 @@ def shingles(texts: list[str], words: int = SHINGLE_WORDS) -> tuple[np.ndarray,
     """
     hashes, owners = word_hashes(texts)
     counts = np.bincount(owners, minlength=len(texts))
-    whole = np.zeros(max(len(hashes) - words + 1, 0), np.uint64)
-    for i in range(words):
-        whole += hashes[i:i + len(whole)] * (BASE ** np.uint64(i + 1))
+    whole = word_shingles(hashes, words)
     within = owners[:len(whole)] == owners[words - 1:]
-    found, texts_of = [mix(whole[within])], [owners[:len(whole)][within]]
+    found, texts_of = [whole[within]], [owners[:len(whole)][within]]
     firsts = np.cumsum(counts) - counts
     for i in np.flatnonzero(counts < words):
         if counts[i]:
