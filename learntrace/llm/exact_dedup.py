@@ -28,6 +28,14 @@ from learntrace.session import materialize
 
 HOT_SHARE = 10_000  # a digest with more than one in so many rows is hot, so at most that many are
 SHARD_ROWS = 50_000
+EXACT_COPIES_SQL = r"""
+WITH digests AS (
+    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS digest
+    FROM documents)
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = min(doc_id) OVER same AS kept, digest AS text_sha256
+FROM digests WINDOW same AS (PARTITION BY digest)
+"""
 FOUND = "doc_id long, digest binary, keep_id long, group_size long"
 
 
