@@ -8,9 +8,9 @@ coordinate with a probability equal to their (weighted) Jaccard similarity.
 
 Sets that agree on a whole band of coordinates are candidates, and the exact similarity of
 their shingles decides.  Equal sets count as one from the start.  In a band, candidates are
-compared with a few pivots rather than with each other, and once the links found have
-joined sets into classes, only members of different classes are compared in full.  So a
-large group costs a few comparisons per member and no link between two classes is lost.
+compared with a few central pivots rather than with each other, and once the links found have
+joined sets into classes, only members of different classes are compared in full, and no link between candidates is lost.  Many texts just
+below the threshold to each other are the costly case.
 
 Defined results: texts with fewer than five words match when their words are the same,
 texts without words when they are the same but for outer white space; a null text counts
@@ -31,7 +31,6 @@ from learntrace.llm.word_hashes import mix, shingles
 from learntrace.session import materialize
 
 BANDS, ROWS = 20, 5  # at similarity 0.8, all but 4 in 10,000 pairs share a band
-PIVOTS = 3  # orders in which a band's pivot is chosen
 
 
 def dart_signatures(elements: np.ndarray, owners: np.ndarray, sets: int, size: int,
@@ -165,12 +164,16 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, text: str = "text
         F.min(F.struct("doc_id", "text_id")).alias("first"), F.first("set_size").alias("set_size"),
         F.first("bands").alias("bands")).select("set_id", "first.*", "set_size", "bands"), "sets")
     banded = sets.select("set_id", "set_size", F.posexplode("bands").alias("band", "bucket"))
-    order = F.xxhash64(F.col("band") % PIVOTS, "set_id")
-    pivots = banded.groupBy("band", "bucket").agg(
-        F.min(F.struct(order.alias("order"), "set_id")).alias("pivot"),
-        F.count("*").alias("members")).where("members > 1").select("band", "bucket", "pivot.set_id")
-    shared = materialize(banded.join(pivots.withColumnRenamed("set_id", "pivot"),
-                                     ["band", "bucket"]), "shared-bands")
+    buckets = banded.groupBy("band", "bucket").agg(F.count("*").alias("members")).where("members > 1")
+    crowded = materialize(banded.join(buckets, ["band", "bucket"]), "shared-bands")
+    # The set that shares most bands with others is the most central one, so it is the pivot;
+    # some bands take a random one.
+    company = crowded.groupBy("set_id").agg(F.sum("members").alias("company"))
+    order = F.when(F.col("band") % 4 == 0, F.xxhash64("set_id")).otherwise(-F.col("company"))
+    pivots = crowded.join(company, "set_id").groupBy("band", "bucket").agg(
+        F.min(F.struct(order.alias("order"), "set_id")).alias("pivot")).select(
+        "band", "bucket", F.col("pivot.set_id").alias("pivot"))
+    shared = materialize(crowded.join(pivots, ["band", "bucket"]), "pivots")
     links = similar(shared.where("set_id <> pivot").select(
         F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct(),
         docs, sets, threshold, text)
