@@ -20,11 +20,15 @@ which hash-partition evenly.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learntrace.session import materialize
 
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
@@ -35,6 +39,16 @@ def _names(group: str | list[str]) -> list[str]:
     return [group] if isinstance(group, str) else list(group)
 
 
+def join_groups(left: DataFrame, right: DataFrame, groups: list[str], others: list[str],
+                how: str = "inner") -> DataFrame:
+    """Equi-join on ``groups`` and ``others`` in which NULL groups match each other."""
+    keys = [*groups, *others]
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(g).eqNullSafe(F.col(f"_right_{g}")) for g in groups]
+    same += [F.col(o) == F.col(f"_right_{o}") for o in others]
+    return left.join(renamed, reduce(and_, same), how).drop(*[f"_right_{k}" for k in keys])
+
+
 def number_within(df: DataFrame, group: str | list[str], order: list[str | Column],
                   out: str = "seq", num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: 0-based position of each row within ``group`` in ``order``."""
@@ -53,18 +67,13 @@ def number_within(df: DataFrame, group: str | list[str], order: list[str | Colum
     earlier = Window.partitionBy(*group).orderBy("_task").rowsBetween(
         Window.unboundedPreceding, -1)
     runs = runs.withColumn("_before", F.coalesce(F.sum("_run").over(earlier), F.lit(0)))
-    numbered = ranged.join(runs.select("_task", *group, "_before", "_first"),
-                           ["_task", *group])
+    numbered = join_groups(ranged, runs.select("_task", *group, "_before", "_first"),
+                           group, ["_task"])
     return numbered.withColumn(
         out, (F.col("_before") + F.col("_mid") - F.col("_first")).cast("long")
     ).drop("_task", "_mid", "_before", "_first")
 
 
-def group_sizes(df: DataFrame, group: str, out: str = "n") -> DataFrame:
-    """Rows per group, as a partial + final hash aggregate."""
-    return df.groupBy(group).agg(F.count(F.lit(1)).alias(out))
-
-
 def with_neighbor(numbered: DataFrame, group: str | list[str], cols: list[str], step: int,
                   prefix: str, seq: str = "seq") -> DataFrame:
     """Attach ``cols`` of the row ``step`` places later (``step = -1``: earlier).
@@ -76,7 +85,7 @@ def with_neighbor(numbered: DataFrame, group: str | list[str], cols: list[str],
     other = numbered.select(
         *group, (F.col(seq) - F.lit(step)).alias(seq),
         *[F.col(c).alias(prefix + c) for c in cols])
-    return numbered.join(other, [*group, seq], "left")
+    return join_groups(numbered, other, group, [seq], "left")
 
 
 def kth_largest(df: DataFrame, col: str, ks: list[int],
@@ -131,7 +140,7 @@ def cumulative_within(numbered: DataFrame, group: str | list[str], cols: list[st
     offsets = totals.select(*group, "_block", *[
         F.coalesce(F.sum("_tot_" + c).over(earlier), F.lit(0)).alias("_off_" + c)
         for c in cols])
-    joined = local.join(offsets, [*group, "_block"])
+    joined = join_groups(local, offsets, group, ["_block"])
     return joined.select(
         *[c for c in numbered.columns],
         *[(F.col("_off_" + c) + F.col("_in_" + c)).alias(prefix + c) for c in cols])

@@ -9,7 +9,7 @@ catalog (a bounded dimension table), looked up by token.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learntrace.functions import time_features as tf
@@ -92,11 +92,16 @@ def dot(a: Column, b: Column) -> Column:
                        F.lit(0.0), lambda acc, v: acc + v)
 
 
+def relative_weight(ratio: str, group: list[str]) -> Column:
+    """``exp(ratio)`` over the largest of its group, which cannot overflow."""
+    return F.exp(F.col(ratio) - F.max(ratio).over(Window.partitionBy(*group)))
+
+
 def pooled_history(pairs: DataFrame, vectors: DataFrame, keys: list[str]) -> DataFrame:
     """Softmax-weighted mean of earlier answers per query slot.
 
     ``pairs`` holds strict causal pairs with ``input_ids`` and ``target``
-    arrays; weight = exp(dot(v_q, v_k) / scale(lag)).
+    arrays; weight = exp(dot(v_q, v_k) / scale(lag)), relative to the slot's largest.
     """
     p = pairs.withColumns({
         "_qt": F.get(F.col("input_ids"), F.col("q_slot")),
@@ -107,8 +112,8 @@ def pooled_history(pairs: DataFrame, vectors: DataFrame, keys: list[str]) -> Dat
     p = attach_vectors(p, F.col("_kt"), "_vk", vectors)
     lag = F.greatest(F.col("q_timestamp") - F.col("k_timestamp"), F.lit(0)).cast("double") \
         / F.lit(tf.MS_PER_MINUTE)
-    w = F.exp(dot(F.col("_vq"), F.col("_vk")) / tf.time_decay_scale(lag))
-    p = p.withColumn("_w", w)
+    p = p.withColumn("_ratio", dot(F.col("_vq"), F.col("_vk")) / tf.time_decay_scale(lag))
+    p = p.withColumn("_w", relative_weight("_ratio", [*keys, "q_slot"]))
     return p.groupBy(*keys, "q_slot").agg(
         F.count(F.lit(1)).alias("n_keys"),
         (F.sum(F.col("_w") * F.col("_y")) / F.sum("_w")).alias("pooled"))
@@ -135,8 +140,9 @@ def target_pool(contexts: DataFrame, vectors: DataFrame) -> DataFrame:
     })
     keys = attach_vectors(keys, F.col("_tt"), "_vt", vectors)
     keys = attach_vectors(keys, F.col("_kt"), "_vk", vectors)
-    keys = keys.withColumn("_w", F.exp(dot(F.col("_vt"), F.col("_vk"))
-                                       / tf.time_decay_scale(F.col("_lag"))))
+    keys = keys.withColumn("_ratio", dot(F.col("_vt"), F.col("_vk"))
+                           / tf.time_decay_scale(F.col("_lag")))
+    keys = keys.withColumn("_w", relative_weight("_ratio", ["row_id"]))
     agg = keys.groupBy("row_id").agg(
         F.count(F.lit(1)).alias("n_keys"),
         (F.sum(F.col("_w") * F.col("_v")) / F.sum("_w")).alias("pooled"))
@@ -144,23 +150,19 @@ def target_pool(contexts: DataFrame, vectors: DataFrame) -> DataFrame:
         "row_id", F.coalesce("n_keys", F.lit(0)).cast("long").alias("n_keys"), "pooled")
 
 
-def vector_matrix(vectors: DataFrame, dim: int = VECTOR_DIM):
+def vector_matrix(vectors: DataFrame):
     """Token-indexed matrix of question vectors (row ``question_id + 2``).
 
-    Question ids are ``smallint`` in the log, so the matrix has at most
-    32,769 rows (about 4 MB at 32 floats); anything larger is refused rather
-    than broadcast.
+    Question ids are ``smallint`` in the log, so only vectors of such ids are read: at
+    most 32,768 rows.  The width is that of the longest vector.
     """
     import numpy as np
-    stats = vectors.agg(F.count(F.lit(1)).alias("n"), F.max("question_id").alias("m")).first()
-    if stats["n"] and (stats["m"] > 32767 or stats["n"] > 32768):
-        raise ValueError("question vector catalog exceeds the smallint id domain")
-    rows = vectors.select("question_id", "vector").collect()
-    size = (stats["m"] or 0) + 3
-    mat = np.zeros((size, dim), dtype=np.float64)
+    rows = vectors.select("question_id", "vector").where(
+        "question_id between 0 and 32767 and vector is not null").collect()
+    mat = np.zeros((max((r["question_id"] for r in rows), default=0) + 3,
+                    max((len(r["vector"]) for r in rows), default=1)))
     for r in rows:
-        if r["question_id"] is not None and r["question_id"] >= 0 and r["vector"] is not None:
-            mat[r["question_id"] + 2, :] = np.asarray(r["vector"], dtype=np.float64)[:dim]
+        mat[r["question_id"] + 2, :len(r["vector"])] = r["vector"]
     return mat
 
 
@@ -205,11 +207,13 @@ def pooled_history_kernel(examples: DataFrame, vectors: DataFrame, keys: list[st
                 sim = np.einsum("bqd,bkd->bqk", v, v)
                 lag = np.maximum(ts[sl][:, :, None] - ts[sl][:, None, :], 0) / 60000.0
                 scale = math_sqrt_dim + 2.5 - 2.5 / (lag + 1.0)
-                w = np.exp(sim / scale)
+                ratio = sim / scale
                 width = ids.shape[1]
                 lower = np.tril(np.ones((width, width), dtype=bool), -1)
                 ok = lower[None] & real[sl][:, :, None] & real[sl][:, None, :]
-                w = np.where(ok, w, 0.0)
+                ratio = np.where(ok, ratio, -np.inf)
+                top = ratio.max(axis=2, keepdims=True)
+                w = np.exp(ratio - np.where(np.isfinite(top), top, 0.0))
                 n_keys = ok.sum(axis=2)
                 num = (w * ys[sl][:, None, :]).sum(axis=2)
                 den = w.sum(axis=2)
