@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from learntrace.llm.batches import keep_rows
 from learntrace.session import materialize
 
 HOT_SHARE = 10_000  # a digest with more than one in so many rows is hot, so at most that many are
@@ -176,14 +177,8 @@ def copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of equal texts, with the columns of ``docs``."""
-    kept = copy_groups(docs).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-    marked = docs.withColumn("_text_digest", text_digest(docs["text"]))
-    same = Window.partitionBy("doc_id", "_text_digest").orderBy(F.lit(0))
-    joined = marked.join(kept, marked["doc_id"].eqNullSafe(kept["_id"])
-                         & (marked["_text_digest"] == kept["_digest"]), "left_semi")
-    return (joined.withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    kept = copy_groups(docs).where("kept").select("doc_id", "digest")
+    return keep_rows(docs, kept, text_digest(docs["text"]))
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

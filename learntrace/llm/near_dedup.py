@@ -9,8 +9,8 @@ coordinate with a probability equal to their (weighted) Jaccard similarity.
 Sets that agree on a whole band of coordinates are candidates, and the exact similarity of
 their shingles decides.  Equal sets count as one from the start.  In a band, candidates are
 compared with a few central pivots rather than with each other, and once the links found have
-joined sets into classes, only members of different classes are compared in full, and no link between candidates is lost.  Many texts just
-below the threshold to each other are the costly case.
+joined sets into classes, members of different classes are compared in full, and no link between candidates is lost.  Many
+texts just below the threshold to each other are the costly case.
 
 Defined results: texts with fewer than five words match when their words are the same,
 texts without words when they are the same but for outer white space; a null text counts
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from learntrace.llm.batches import map_texts
+from learntrace.llm.batches import keep_rows, map_texts
 from learntrace.llm.word_hashes import mix, shingles
 from learntrace.session import materialize
 
@@ -156,7 +156,9 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, text: str = "text
 
     ``class_id`` is the smallest id of the class; one row of each class is kept.
     """
-    keyed = docs.select("doc_id", F.xxhash64(f"`{text}`").alias("text_id"), F.col(f"`{text}`"))
+    docs = docs.select("doc_id", F.col(f"`{text}`").alias("text"))
+    text = "text"
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     rows = materialize(map_texts(keyed, set_signatures,
                                  "set_id binary, set_size long, bands array<long>",
                                  text, ["doc_id", "text_id"]), "signatures")
@@ -210,14 +212,8 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, text: str = "text
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One document of each class of near copies, with the columns of ``docs``."""
-    kept = near_copy_classes(docs, threshold).where("kept").select(
-        F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"))
-    marked = docs.withColumn("_text_id", F.xxhash64("text"))
-    same = Window.partitionBy("doc_id", "_text_id").orderBy(F.lit(0))
-    joined = marked.join(kept, marked["doc_id"].eqNullSafe(kept["_doc"])
-                         & (marked["_text_id"] == kept["_text"]), "left_semi")
-    return (joined.withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    kept = near_copy_classes(docs, threshold).where("kept").select("doc_id", "text_id")
+    return keep_rows(docs, kept, F.xxhash64("text"))
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

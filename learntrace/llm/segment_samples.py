@@ -30,7 +30,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learntrace.llm.batches import text_slices
+from learntrace.llm.batches import free_name, text_slices
 from learntrace.llm.word_hashes import BASE, mix
 
 SPACE = 0x2581  # the sign that stands for a space in pieces
@@ -296,15 +296,16 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, keep: lis
     Every executor reads ``model_file``, so it must exist on all of them.
     """
     keep = keep or []
+    key_name, text_name = free_name("key", keep), free_name("text", keep)
     source = docs.select(*[docs[f"`{c}`"] for c in keep],
-                         F.xxhash64(docs[f"`{key}`"].cast("string")).alias("_key"),
-                         F.coalesce(docs[f"`{text}`"].cast("string"), F.lit("")).alias("_text"))
+                         F.xxhash64(docs[f"`{key}`"].cast("string")).alias(key_name),
+                         F.coalesce(docs[f"`{text}`"].cast("string"), F.lit("")).alias(text_name))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(model_file)
         for batch in batches:
-            for part, texts in text_slices(batch, "_text", SLICE_CHARS):
-                found = sample_texts(texts, part.column("_key").to_pylist(), vocab, k)
+            for part, texts in text_slices(batch, text_name, SLICE_CHARS):
+                found = sample_texts(texts, part.column(key_name).to_pylist(), vocab, k)
                 decoded = [all(vocab.decode(pieces) == t for pieces, _, _ in some)
                            for t, some in zip(texts, found)]
                 flat = [sample for some in found for sample in some]
