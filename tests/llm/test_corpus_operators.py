@@ -31,7 +31,7 @@ def made_up_text(seed: int, words: int) -> str:
 @pytest.fixture(scope="module")
 def docs(spark):
     base = made_up_text(1, 200)
-    near = base.replace(base.split()[100], "changed")
+    near = " ".join([*base.split()[:100], "changed", *base.split()[101:]])
     texts = [base, near, base.replace(" ", "\n\t"), made_up_text(2, 300), None, "", "one", "One!",
              "***", made_up_text(3, 20000), base]
     rows = [(i, t, "x", "y") for i, t in enumerate(texts)] + [(0, base, "x", "y"), (None, "lost", "x", "y")]
