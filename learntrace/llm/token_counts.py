@@ -30,7 +30,7 @@ from learntrace.llm.batches import map_texts
 # How byte-level BPE cuts a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECE = re.compile(r"\s*\S+|\s+")
-MEMO_PIECES = 400_000  # the memo of a task is emptied beyond this many pieces
+MEMO_PIECES = 1_200_000  # about 250 MB; the memo of a task is emptied beyond this
 MEMO_PAIRS = 1_000_000
 SHORT = 200  # longer pieces are not kept in the memo
 
