@@ -2,11 +2,14 @@
 
 A streaming parser turns a page into lines, one per block element, and counts the
 characters and tags of each.  The ratios are smoothed with a Gaussian kernel and
-clustered by a threshold into content and rest.  The region that holds most of
-the content (an article or main element where there is one, else the innermost
-element around it) then gives the text, without the elements in it that are
-never part of an article: menus, footers, sidebars, notices, adverts, forms,
-scripts, styles and reader comments.
+clustered by a threshold into content and rest.  The region that holds the content
+(an article or main element with most of it where there is one, else the innermost
+element around most of it) then gives the text, without the elements
+in it that are never part of an article: menus, footers, sidebars, notices, adverts,
+forms, scripts, styles and reader comments.
+
+Some pages wrap everything in a form, or in an element named after a sidebar or the
+like.  Such a wrapper is told by its content and does not hide it; see ``open_lines``.
 
 Defined results: a null, empty or text-free page gives an empty text; repeated
 rows give repeated results.
@@ -33,10 +36,14 @@ BLOCK = frozenset(
 # Elements whose text is never part of an article.
 HIDDEN = frozenset(
     "head title script style noscript template svg math iframe object canvas audio video map "
-    "nav aside footer form button select textarea input dialog menu".split())
-# Words in class, id and role attributes that name the same things.
+    "button select textarea input".split())
+# The same, unless an article stands in them.
+ASIDE = frozenset("nav aside footer dialog menu".split())
+# Words in class, id and role attributes that name the same things.  Names such as
+# has-sidebar or no-comments tell what is in an element, not what it is.
 NOTICE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|outbrain|pagination|popup|promo\w*|"
     r"related|replies|respond|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|taboola|"
     r"toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
@@ -45,15 +52,21 @@ CLOSED_BY = {"p": BLOCK - {"body", "html"}, "li": {"li"}, "dt": {"dt", "dd"}, "d
              "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
              "option": {"option"}}
 REGIONS = ("article", "main")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
 class PageLines(HTMLParser):
-    """Collect the lines of a page: text, number of tags, enclosing elements."""
+    """Collect the lines of a page: text, tags up to their end, enclosing elements.
+
+    ``marks`` tells which elements hide their lines unless they are wrappers: ``aside``,
+    ``form`` or ``notice``.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parents = [-1]
         self.names = [""]
+        self.marks = [""]
         self.stack = [(0, "", False)]  # element number, name, hidden
         self.lines: list[tuple[str, int, int]] = []  # text, tags, element number
         self.parts: list[str] = []
@@ -64,7 +77,6 @@ class PageLines(HTMLParser):
             text = " ".join("".join(self.parts).split())
             if text:
                 self.lines.append((text, self.tags, self.stack[-1][0]))
-                self.tags = 0
             self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -77,15 +89,17 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        hidden = self.stack[-1][2] or tag in HIDDEN or (
+        mark = "aside" if tag in ASIDE else "form" if tag == "form" else "notice" if (
             tag not in ("html", "body", *REGIONS) and any(
                 value and (name in ("class", "id", "role") and NOTICE.search(value)
                            or name == "aria-hidden" and value == "true")
                 for name, value in attrs)) or (
-            tag == "header" and not any(name in REGIONS for _, name, _ in self.stack))
+            tag == "header" and not any(name in REGIONS for _, name, _ in self.stack)) else ""
+        hidden = self.stack[-1][2] or tag in HIDDEN or bool(mark) and tag not in BLOCK
         if tag in BLOCK or hidden != self.stack[-1][2]:
             self.parents.append(self.stack[-1][0])
             self.names.append(tag)
+            self.marks.append(mark)
             self.stack.append((len(self.parents) - 1, tag, hidden))
 
     def handle_endtag(self, tag: str) -> None:
@@ -121,31 +135,80 @@ def content_lines(ratios: np.ndarray, sigma: float = 1.5) -> np.ndarray:
     return chosen
 
 
+def content_sizes(page: PageLines, lines: list[tuple[str, int, int]]) -> dict[int, int]:
+    """Characters of content in each element that has any, counting the given lines."""
+    sizes = np.array([len(text) for text, _, _ in lines], dtype=float)
+    tags = np.diff([0, *[tags for _, tags, _ in lines]])
+    within: dict[int, int] = defaultdict(int)
+    for (text, _, element), chosen in zip(lines, content_lines(sizes / np.maximum(tags, 1))):
+        while chosen and element >= 0:
+            within[element] += len(text)
+            element = page.parents[element]
+    return within
+
+
+def open_lines(page: PageLines) -> list[tuple[str, int, int]]:
+    """The lines that no menu, notice, form or the like hides.
+
+    A marked element is a wrapper, and does not hide its lines, if it holds more content than
+    all open lines: either in one article, or at all while the open lines show no main text.
+    Main text shows in an article or, as far as notices are concerned, right below a heading;
+    so long reader comments do not take the place of a short article.
+    """
+    parents, names = page.parents, page.names
+    wrappers: set[int] = set()
+    within: dict[int, int] = {}
+    while True:
+        hidden, in_region = [False], [False]
+        for e in range(1, len(parents)):
+            hidden.append(hidden[parents[e]] or bool(page.marks[e]) and e not in wrappers)
+            in_region.append(in_region[parents[e]] or names[e] in REGIONS)
+        lines = [line for line in page.lines if not hidden[line[2]]]
+        article = any(in_region[e] and names[e] not in HEADINGS for _, _, e in lines)
+        covered = [e for e in range(len(names)) if hidden[e] and names[e] in REGIONS]
+        if len(lines) == len(page.lines) or article and not covered:
+            return lines
+        within = within or content_sizes(page, page.lines)
+        shown = within.get(0, 0) - sum(
+            within.get(e, 0) for e in range(1, len(names)) if hidden[e] and not hidden[parents[e]])
+        below_heading = any(
+            names[a[2]] in HEADINGS and names[b[2]] not in HEADINGS and not hidden[a[2]]
+            and not hidden[b[2]] for a, b in zip(page.lines, page.lines[1:]))
+        found = set()
+        for e in covered:
+            if within.get(e, 0) > shown:
+                while hidden[parents[e]]:
+                    e = parents[e]
+                found.add(e)
+        if not article:
+            kinds = ("form",) if below_heading else ("form", "notice")
+            found.update(e for e in within if hidden[e] and not hidden[parents[e]]
+                         and within[e] > shown and page.marks[e] in kinds)
+        if not found:
+            return lines
+        wrappers.add(max(found, key=within.__getitem__))
+
+
 def main_text(html: str) -> str:
     """The main text of one page, one line per block element."""
     page = PageLines()
     page.feed(html)
     page.finish()
-    if not page.lines:
+    lines = open_lines(page)
+    if not lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in page.lines], dtype=float)
-    content = content_lines(sizes / np.array([max(tags, 1) for _, tags, _ in page.lines]))
-    within: dict[int, float] = defaultdict(float)  # characters of content below each element
-    for (_, _, element), size, chosen in zip(page.lines, sizes, content):
-        while chosen and element >= 0:
-            within[element] += size
-            element = page.parents[element]
-    total = within[0]
-    regions = [e for e in within if page.names[e] in REGIONS and within[e] >= total / 2]
-    if not regions:
-        regions = [e for e in within if within[e] >= 0.8 * total]
-    region = max(regions)  # elements are numbered in page order, so the innermost is the last
-    if page.names[region] not in (*REGIONS, "body", "div", "section", "td", "html", ""):
-        region = page.parents[region]  # a single paragraph: take what stands beside it too
+    within = content_sizes(page, lines)
+    # Elements are numbered in page order, so the innermost is the last.
+    region = max((e for e in within if page.names[e] in REGIONS and within[e] >= within[0] / 2),
+                 default=-1)
+    if region < 0:
+        region = max(e for e in within if within[e] >= 0.8 * within[0])
+        if page.names[region] not in ("body", "div", "section", "td", "html", ""):
+            region = page.parents[region]  # a single paragraph: take what stands beside it too
     inside = [e == region for e in range(len(page.parents))]
     for element in range(region + 1, len(inside)):
         inside[element] = inside[page.parents[element]]
-    return "\n".join(text for text, _, element in page.lines if inside[element])
+    return "\n".join(text for text, _, element in lines if inside[element])
 
 
 def extract_pages(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:

@@ -62,6 +62,22 @@ def test_page_text_leaves_out_everything_around_the_article():
     assert html_text.main_text("") == "" and html_text.main_text("<p>x") == "x"
 
 
+PARAGRAPH = "<p>A paragraph of the main text, long enough to count as content of the page.</p>"
+ARTICLE = f"<article><h1>Title</h1>{PARAGRAPH * 3}</article>"
+
+
+@pytest.mark.parametrize("page, paragraphs", [
+    (f"<body><form><nav><a>Home</a></nav>{ARTICLE}<footer>Legal</footer></form></body>", 3),
+    (f"<div class='page has-sidebar'>{ARTICLE}<div class='sidebar'>{PARAGRAPH}</div></div>", 3),
+    (f"<div class='no-sidebar'><h1>Title</h1>{PARAGRAPH * 3}</div>", 3),
+    (f"<div class='with-comments'>{ARTICLE}<div id='comments'>{PARAGRAPH * 9}</div></div>", 3),
+    (f"<form><div><h1>Title</h1>{PARAGRAPH * 2}</div><div id='comments'>{PARAGRAPH * 9}</div></form>", 2),
+    (f"<div class='widget'><div><h1>Title</h1>{PARAGRAPH * 3}</div></div><footer>Legal</footer>", 3),
+    (f"<article><h1>Title</h1>{PARAGRAPH}</article><div id='comments'>{PARAGRAPH * 9}</div>", 1)])
+def test_wrappers_do_not_hide_the_main_text(page, paragraphs):
+    assert html_text.main_text(page).split("\n") == ["Title", *[PARAGRAPH[3:-4]] * paragraphs]
+
+
 def test_classifiers_on_held_out_texts():
     def rows(start: int, n: int) -> tuple[list[str], list[int]]:
         labels = [i % 3 == 0 for i in range(n)]
