@@ -4,7 +4,7 @@ A streaming parser turns a page into lines, one per block element, and counts th
 characters and tags of each.  The ratios are smoothed with a Gaussian kernel and
 clustered by a threshold into content and rest.  The region that holds the content
 (an article or main element with most of it where there is one, else the innermost
-element around most of it) then gives the text, without the elements
+element around all of it and the headings) then gives the text, without the elements
 in it that are never part of an article: menus, footers, sidebars, notices, adverts,
 forms, scripts, styles and reader comments.
 
@@ -202,7 +202,15 @@ def main_text(html: str) -> str:
     region = max((e for e in within if page.names[e] in REGIONS and within[e] >= within[0] / 2),
                  default=-1)
     if region < 0:
-        region = max(e for e in within if within[e] >= 0.8 * within[0])
+        around = set(e for e in within if within[e] == within[0])
+        for _, _, element in lines:
+            if page.names[element] in HEADINGS:
+                above = set()
+                while element >= 0:
+                    above.add(element)
+                    element = page.parents[element]
+                around &= above
+        region = max(around)
         if page.names[region] not in ("body", "div", "section", "td", "html", ""):
             region = page.parents[region]  # a single paragraph: take what stands beside it too
     inside = [e == region for e in range(len(page.parents))]

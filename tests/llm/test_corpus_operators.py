@@ -78,6 +78,14 @@ def test_wrappers_do_not_hide_the_main_text(page, paragraphs):
     assert html_text.main_text(page).split("\n") == ["Title", *[PARAGRAPH[3:-4]] * paragraphs]
 
 
+def test_pages_without_an_article_keep_title_and_last_paragraphs():
+    text = f"<h1>Title</h1><div>{PARAGRAPH * 17}</div><div>{PARAGRAPH * 3}</div>"
+    expected = ["Title", *[PARAGRAPH[3:-4]] * 20]
+    assert html_text.main_text(f"<body><nav>Home</nav><div>{text}</div></body>").split("\n") == expected
+    apart = f"<div><h1>Title</h1></div><div>{PARAGRAPH * 20}</div>"
+    assert html_text.main_text(f"<body>{apart}</body>").split("\n") == expected
+
+
 def test_classifiers_on_held_out_texts():
     def rows(start: int, n: int) -> tuple[list[str], list[int]]:
         labels = [i % 3 == 0 for i in range(n)]
