@@ -32,7 +32,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
           "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_DIGIT = f"(?:{'|'.join(DIGITS)})"
+_DIGIT = f"(?a:{'|'.join(DIGITS)})"  # without letters that only fold to ASCII ones
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 # What the transducer rewrites: bracketed and spelled signs, and runs of spelled digits.
 DISGUISE = re.compile(
@@ -41,7 +41,9 @@ DISGUISE = re.compile(
     rf"|(?P<dot>{_OPEN}(?:dot|\.){_CLOSE}|(?<=\w)\s{{1,3}}dot\s{{1,3}}(?=\w))"
     rf"|(?P<plus>\bplus\s{{1,3}}(?=[0-9]|{_DIGIT}\b))"
     rf"|(?P<digits>\b{_DIGIT}(?:[\s-]{{1,3}}{_DIGIT})*\b)", re.I)
-BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:at|@|dot|\.)\s{0,3}[\])}>]", re.I)
+# Every piece that DISGUISE matches has one of these in it or right after it.
+BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:at|@|dot|\.)", re.I)
+WRITTEN = re.compile(rf"\b(?:plus|dot|{'|'.join(DIGITS)})\b")
 
 
 class Span(NamedTuple):
@@ -113,11 +115,8 @@ def identifiers(text: str) -> list[Span]:
 
 
 def has_disguise(text: str) -> bool:
-    """A cheap test for signs or digits that are written out."""
-    if BRACKETED.search(text):
-        return True
-    words = text.lower().replace("-", " ").split()
-    return "dot" in words or any(a in DIGITS and b in DIGITS for a, b in zip(words, words[1:]))
+    """A cheap test for signs or digits that are written out; it misses none of them."""
+    return bool(WRITTEN.search(text.lower()) or BRACKETED.search(text))
 
 
 def rewrite(text: str) -> tuple[str, list[int], list[int], list[int]]:

@@ -111,6 +111,10 @@ def test_toxicity_job_keeps_rows_and_columns(docs, spark):
     ("mail jane (at) example [dot] org", ("email", "jane (at) example [dot] org")),
     ("call +44 two zero seven nine four six zero nine five eight", (
         "phone", "+44 two zero seven nine four six zero nine five eight")),
+    ("call plus 44 20 7946 0958", ("phone", "plus 44 20 7946 0958")),
+    ("call +44 20 seven 946 0958", ("phone", "+44 20 seven 946 0958")),
+    ("host 192.168.one.7", ("ip", "192.168.one.7")),
+    ("ſeven two ſix", None),
     ("at １９２．１６８．０．１", ("ip", "１９２．１６８．０．１")),
     ("four one one one one one one one one one one one one one one one", (
         "card", "four one one one one one one one one one one one one one one one")),
