@@ -11,7 +11,8 @@ left in the end gives the threshold behind each sample's inclusion probability.
 Random numbers depend only on the row's key and the position, so results do not depend on
 how rows are spread over tasks.  Walks run for all texts of a batch at once.
 
-A BPE vocabulary has ranks instead of probabilities; pieces then weigh ``1 / (rank + 10)``.
+The pieces of a unigram model have the log probabilities that it stores.  A BPE vocabulary
+has ranks instead; pieces then weigh ``1 / (rank + 10)``.
 
 Defined results: null and empty texts have one segmentation, without pieces; texts with
 fewer than ``k`` segmentations give all of them, with inclusion 1.
@@ -58,8 +59,7 @@ class Vocabulary:
         self.signs: list[str | None] = list(self.pieces)
         for value, piece in enumerate(self.byte_ids):
             self.signs[piece] = chr(value) if value < 128 else None
-        weights = 1 / (np.arange(len(self.pieces)) + 10.0)
-        self.log_probs = np.log(weights / weights.sum())
+        self.log_probs = self.piece_weights()
         entries: dict[int, int] = {}  # hash of every start of a piece: its id, or -1
         for i in ids:
             if self.is_byte[i] or self.processor.is_control(i) or self.processor.is_unknown(i):
@@ -82,6 +82,15 @@ class Vocabulary:
             self.tables.append(table)
             left = left[table[slots] != left]
 
+    def piece_weights(self) -> np.ndarray:
+        """Log probability of each piece.  BPE pieces have whole scores, their ranks."""
+        scores = np.array([self.processor.get_score(i) for i in range(len(self.pieces))])
+        if (scores == np.round(scores)).all():
+            weights = 1 / (np.arange(len(scores)) + 10.0)
+            return np.log(weights / weights.sum())
+        scores[self.byte_ids] = scores.min() - 10  # spelling in bytes is the last resort
+        return scores
+
     @staticmethod
     def slots(hashes: np.ndarray, table: int) -> np.ndarray:
         return ((hashes ^ (hashes >> np.uint64(29 + table))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -227,6 +227,20 @@ def test_sampled_segmentations_follow_the_lattice():
             assert vocab.decode(pieces) == text
 
 
+def test_unigram_pieces_keep_their_probabilities(tmp_path):
+    import sentencepiece
+
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter([made_up_text(i, 30) for i in range(200)]), vocab_size=330,
+        model_prefix=str(tmp_path / "unigram"), model_type="unigram", byte_fallback=True,
+        minloglevel=2)
+    vocab = segment_samples.vocabulary(str(tmp_path / "unigram.model"))
+    (first, log_first, _), (second, log_second, _) = segment_samples.sample_texts(
+        ["alpha"], [1], vocab, 2)[0]
+    scores = [sum(map(vocab.processor.get_score, pieces.tolist())) for pieces in (first, second)]
+    assert log_first - log_second == pytest.approx(scores[0] - scores[1])
+
+
 def test_segmentation_rows(docs):
     rows = segment_samples.segmentations(docs)
     assert rows.where("not decoded").count() == 0
