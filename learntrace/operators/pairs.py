@@ -77,19 +77,27 @@ def zeros(dim: int = VECTOR_DIM) -> Column:
     return F.array_repeat(F.lit(0.0).cast("float"), dim)
 
 
+def join_vectors(df: DataFrame, token: Column, out: str, vectors: DataFrame) -> DataFrame:
+    """Left-join the token's vector; padding and unknown questions get NULL."""
+    table = vector_table(vectors).select(F.col("tok").alias(f"_{out}_tok"),
+                                         F.col("vector").alias(out))
+    return df.join(table, token == F.col(f"_{out}_tok"), "left").drop(f"_{out}_tok")
+
+
 def attach_vectors(df: DataFrame, token: Column, out: str, vectors: DataFrame,
                    dim: int = VECTOR_DIM) -> DataFrame:
     """Left-join the token's vector; padding and unknown questions get zeros."""
-    table = vector_table(vectors).select(F.col("tok").alias(f"_{out}_tok"),
-                                         F.col("vector").alias(out))
-    joined = df.join(table, token == F.col(f"_{out}_tok"), "left").drop(f"_{out}_tok")
-    return joined.withColumn(out, F.coalesce(F.col(out), zeros(dim)))
+    return join_vectors(df, token, out, vectors).withColumn(out, F.coalesce(F.col(out), zeros(dim)))
 
 
 def dot(a: Column, b: Column) -> Column:
-    """Dot product of two float arrays, summed in double precision in order."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
-                       F.lit(0.0), lambda acc, v: acc + v)
+    """Dot product of two float arrays, summed in double precision in order.
+
+    A missing array gives 0, and the shorter of two arrays counts as filled up with zeros.
+    """
+    products = F.zip_with(a, b, lambda x, y: F.coalesce(x.cast("double") * y.cast("double"),
+                                                        F.lit(0.0)))
+    return F.coalesce(F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v), F.lit(0.0))
 
 
 def relative_weight(ratio: str, group: list[str]) -> Column:
@@ -108,8 +116,8 @@ def pooled_history(pairs: DataFrame, vectors: DataFrame, keys: list[str]) -> Dat
         "_kt": F.get(F.col("input_ids"), F.col("k_slot")),
         "_y": F.get(F.col("target"), F.col("k_slot")).cast("double"),
     })
-    p = attach_vectors(p, F.col("_qt"), "_vq", vectors)
-    p = attach_vectors(p, F.col("_kt"), "_vk", vectors)
+    p = join_vectors(p, F.col("_qt"), "_vq", vectors)
+    p = join_vectors(p, F.col("_kt"), "_vk", vectors)
     lag = F.greatest(F.col("q_timestamp") - F.col("k_timestamp"), F.lit(0)).cast("double") \
         / F.lit(tf.MS_PER_MINUTE)
     p = p.withColumn("_ratio", dot(F.col("_vq"), F.col("_vk")) / tf.time_decay_scale(lag))
@@ -138,8 +146,8 @@ def target_pool(contexts: DataFrame, vectors: DataFrame) -> DataFrame:
                            - F.get(F.col("timestamp"), F.col("_k")), F.lit(0)).cast("double")
         / F.lit(tf.MS_PER_MINUTE),
     })
-    keys = attach_vectors(keys, F.col("_tt"), "_vt", vectors)
-    keys = attach_vectors(keys, F.col("_kt"), "_vk", vectors)
+    keys = join_vectors(keys, F.col("_tt"), "_vt", vectors)
+    keys = join_vectors(keys, F.col("_kt"), "_vk", vectors)
     keys = keys.withColumn("_ratio", dot(F.col("_vt"), F.col("_vk"))
                            / tf.time_decay_scale(F.col("_lag")))
     keys = keys.withColumn("_w", relative_weight("_ratio", ["row_id"]))

@@ -57,3 +57,13 @@ def test_a_model_loads_by_its_run_name(spark):
     rows = md.published(spark).where("run_name = 'named_run'").collect()
     assert [(r["path"], r["auc"]) for r in rows] == [(last, 0.75)]
     assert md.load_run(spark, "named_run").stages == []
+
+
+def test_target_pool_counts_keys_without_a_vector(spark):
+    contexts = spark.createDataFrame(
+        [(1, [2, 3, 4], [0, 0, 0], [0, 3, 2], [1, 1, 1], [1.0, 1.0, 1.0])],
+        "row_id long, input_ids array<int>, timestamp array<long>, response_ids array<int>, "
+        "attention_mask array<int>, decoder_attention_mask array<double>")
+    vectors = spark.createDataFrame([(q, [0.0] * 33) for q in (0, 2)],
+                                    "question_id int, vector array<float>")
+    assert pr.target_pool(contexts, vectors).collect() == [(1, 2, 0.5)]
