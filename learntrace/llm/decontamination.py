@@ -213,9 +213,16 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no test item, with their own columns."""
-    held = find_items(docs, items).select(F.col("doc_id").alias("_doc")).distinct()
-    return docs.join(held, docs["doc_id"].eqNullSafe(held["_doc"]), "left_anti")
+    """The documents that hold no test item, with their own columns.
+
+    Rows are told apart by id and text, as ids may be null or repeated.
+    """
+    digest = F.sha2(F.coalesce(docs["text"].cast("string"), F.lit("")), 256)
+    rows = docs.select(F.struct(docs["doc_id"].alias("id"), digest.alias("digest")).alias("doc_id"),
+                       docs["text"])
+    held = find_items(rows, items).select("doc_id.*").distinct().toDF("_id", "_digest")
+    same = docs["doc_id"].eqNullSafe(held["_id"]) & digest.eqNullSafe(held["_digest"])
+    return docs.join(held, same, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

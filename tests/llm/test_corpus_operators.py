@@ -202,6 +202,16 @@ def test_test_items_are_found_in_long_texts(docs, spark):
     assert decontamination.find_items(more, items.limit(0)).count() == 0
 
 
+def test_clean_rows_stay_beside_contaminated_ones_of_the_same_id(spark):
+    item = "Which of the seven rivers runs through the old town? The narrow green one."
+    rows = [(None, item), (None, "clean"), (5, f"First. {item}"), (5, "clean too"), (5, None), (6, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    kept = decontamination.drop_contaminated(docs, items)
+    assert sorted(map(str, map(tuple, kept.collect()))) == [
+        "(5, 'clean too')", "(5, None)", "(None, 'clean')"]
+
+
 def test_sampled_segmentations_follow_the_lattice():
     vocab = segment_samples.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     ids = {p: i for i, p in enumerate(vocab.pieces) if i > 258}
