@@ -56,14 +56,19 @@ def simultaneous_flags(pairs: DataFrame) -> DataFrame:
 
 
 def pair_lags(pairs: DataFrame) -> DataFrame:
-    """Unshifted and one-step-shifted minutes between query and key (not capped)."""
-    q, k = F.col("q_slot"), F.col("k_slot")
-    minutes = F.lit(tf.MS_PER_MINUTE)
-    shifted = _at("timestamp", q - F.lit(1)) - _at("timestamp", k - F.lit(1))
+    """Minutes between query and key (not capped), with neither, both or one shifted by a step."""
+    query, key = F.col("q_timestamp"), F.col("k_timestamp")
+    before_query = _at("timestamp", F.col("q_slot") - F.lit(1))
+    before_key = _at("timestamp", F.col("k_slot") - F.lit(1))
+
+    def minutes(later: Column, earlier: Column) -> Column:
+        return F.greatest(later - earlier, F.lit(0)).cast("double") / F.lit(tf.MS_PER_MINUTE)
+
     return pairs.withColumns({
-        "lag_minutes": F.greatest(F.col("q_timestamp") - F.col("k_timestamp"), F.lit(0))
-        .cast("double") / minutes,
-        "shifted_lag_minutes": F.greatest(shifted, F.lit(0)).cast("double") / minutes,
+        "lag_minutes": minutes(query, key),
+        "shifted_lag_minutes": minutes(before_query, before_key),
+        "query_shifted_lag_minutes": minutes(before_query, key),
+        "key_shifted_lag_minutes": minutes(query, before_key),
     })
 
 
@@ -106,12 +111,13 @@ def relative_weight(ratio: str, group: list[str]) -> Column:
 
 
 def pooled_history(pairs: DataFrame, vectors: DataFrame, keys: list[str]) -> DataFrame:
-    """Softmax-weighted mean of earlier answers per query slot.
+    """Softmax-weighted mean of the answers at earlier times per query slot.
 
-    ``pairs`` holds strict causal pairs with ``input_ids`` and ``target``
-    arrays; weight = exp(dot(v_q, v_k) / scale(lag)), relative to the slot's largest.
+    ``pairs`` holds causal pairs with ``input_ids`` and ``target`` arrays; answers given at the
+    query's own time stay hidden.  Weight = exp(dot(v_q, v_k) / scale(lag)), relative to the
+    slot's largest.
     """
-    p = pairs.withColumns({
+    p = pairs.filter(F.col("k_timestamp") < F.col("q_timestamp")).withColumns({
         "_qt": F.get(F.col("input_ids"), F.col("q_slot")),
         "_kt": F.get(F.col("input_ids"), F.col("k_slot")),
         "_y": F.get(F.col("target"), F.col("k_slot")).cast("double"),
@@ -184,7 +190,7 @@ def _lists(batch, name):
 
 def pooled_history_kernel(examples: DataFrame, vectors: DataFrame, keys: list[str],
                           chunk: int = 128) -> DataFrame:
-    """Same result as ``pooled_history`` over strict causal pairs, computed per
+    """Same result as ``pooled_history`` over causal pairs, computed per
     window with NumPy: one similarity matrix per window instead of one row
     per pair.  Windows are processed in Arrow batches on the executors; the
     bounded vector matrix is broadcast.
@@ -216,9 +222,9 @@ def pooled_history_kernel(examples: DataFrame, vectors: DataFrame, keys: list[st
                 lag = np.maximum(ts[sl][:, :, None] - ts[sl][:, None, :], 0) / 60000.0
                 scale = math_sqrt_dim + 2.5 - 2.5 / (lag + 1.0)
                 ratio = sim / scale
-                width = ids.shape[1]
-                lower = np.tril(np.ones((width, width), dtype=bool), -1)
-                ok = lower[None] & real[sl][:, :, None] & real[sl][:, None, :]
+                # Times never fall over real slots, so an earlier time is an earlier slot.
+                ok = (ts[sl][:, :, None] > ts[sl][:, None, :]) & real[sl][:, :, None] \
+                    & real[sl][:, None, :]
                 ratio = np.where(ok, ratio, -np.inf)
                 top = ratio.max(axis=2, keepdims=True)
                 w = np.exp(ratio - np.where(np.isfinite(top), top, 0.0))

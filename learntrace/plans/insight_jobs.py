@@ -8,6 +8,8 @@
   questions a model ranks worst.
 * ``cold_start_auc``: exact AUC per run and epoch by how many earlier answers
   the user had, to see how models do on new users.
+* ``compare_runs``: both AUCs of two runs on the same rows and the standard
+  error of their difference, to tell a better model from a luckier one.
 """
 
 from __future__ import annotations
@@ -118,3 +120,37 @@ lb AS (
   SELECT lab.*, CASE WHEN n = 0 THEN '0' WHEN n < 10 THEN '1-9' WHEN n < 100 THEN '10-99'
                      ELSE '100+' END AS history_band
   FROM lab JOIN prior USING (row_id))""" + _auc_sql("run_name, epoch, history_band", "lb")
+
+
+def compare_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUCs of every two runs on the rows both scored, per epoch, and the error of their difference."""
+    return mt.compare_runs(labelled_predictions(Tables(spark, data_dir)))
+
+
+COMPARE_RUNS_SQL = LABELLED_PREDICTIONS_CTE + """,
+pairs AS (
+  SELECT a.epoch, a.run_name AS run_a, b.run_name AS run_b, a.row_id, a.label = 1 AS pos,
+         a.probability AS pa, b.probability AS pb
+  FROM lab a JOIN lab b ON a.epoch = b.epoch AND a.row_id = b.row_id AND a.run_name < b.run_name),
+ranks AS (
+  SELECT *, COUNT(*) FILTER (pos) OVER g AS m, COUNT(*) FILTER (NOT pos) OVER g AS n,
+         (COUNT(*) FILTER (NOT pos) OVER a + COUNT(*) FILTER (NOT pos) OVER a0) / 2 AS neg_a,
+         (COUNT(*) FILTER (NOT pos) OVER b + COUNT(*) FILTER (NOT pos) OVER b0) / 2 AS neg_b,
+         (COUNT(*) FILTER (pos) OVER a + COUNT(*) FILTER (pos) OVER a0) / 2 AS pos_a,
+         (COUNT(*) FILTER (pos) OVER b + COUNT(*) FILTER (pos) OVER b0) / 2 AS pos_b
+  FROM pairs
+  WINDOW g AS (PARTITION BY epoch, run_a, run_b),
+    a AS (PARTITION BY epoch, run_a, run_b ORDER BY pa RANGE UNBOUNDED PRECEDING),
+    a0 AS (PARTITION BY epoch, run_a, run_b ORDER BY pa
+           RANGE UNBOUNDED PRECEDING EXCLUDE GROUP),
+    b AS (PARTITION BY epoch, run_a, run_b ORDER BY pb RANGE UNBOUNDED PRECEDING),
+    b0 AS (PARTITION BY epoch, run_a, run_b ORDER BY pb
+           RANGE UNBOUNDED PRECEDING EXCLUDE GROUP))
+SELECT epoch, run_a, run_b, COUNT(*) AS n_rows,
+       CASE WHEN any_value(m) > 0 AND any_value(n) > 0 THEN AVG(neg_a / n) FILTER (pos) END AS auc_a,
+       CASE WHEN any_value(m) > 0 AND any_value(n) > 0 THEN AVG(neg_b / n) FILTER (pos) END AS auc_b,
+       CASE WHEN any_value(m) > 1 AND any_value(n) > 1
+            THEN sqrt(var_samp((neg_a - neg_b) / n) FILTER (pos) / any_value(m)
+                      + var_samp((pos_b - pos_a) / m) FILTER (NOT pos) / any_value(n)) END
+         AS standard_error
+FROM ranks GROUP BY epoch, run_a, run_b"""

@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 from learntrace.functions import time_features as tf
 from learntrace.operators import metrics as mt
 from learntrace.operators import sequences as sq
+from learntrace.operators.scaling import Scaling
 from learntrace.plans.example_jobs import (
     EVALUATION_EXAMPLE_EXPORT_SQL,
+    STRIDE,
     TRAINING_EXAMPLE_EXPORT_SQL,
     WINDOW,
     build_evaluation_examples,
     build_training_examples,
 )
+from learntrace.plans.split_jobs import split_questions
 from learntrace.plans.tables import Tables
+from learntrace.session import new_output_dir
 
 TRAIN_KEYS = ["user_id", "window_start"]
+TIME_INPUTS = ["log_lag", "elapsed"]
 
 
 def explode_slots(examples: DataFrame, keys: list[str], arrays: dict[str, Column]) -> DataFrame:
@@ -71,30 +76,34 @@ def elapsed_time_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "elapsed_bucket": F.transform("elapsed_time", lambda e: tf.elapsed_bucket(e))})
 
 
-def standardize(slots: DataFrame, cols: dict[str, str], real: Column,
-                eps: float = 1e-5) -> DataFrame:
-    """Z-scores with mean and population variance fitted once on real slots.
+def time_inputs(ex: DataFrame, keys: list[str]) -> DataFrame:
+    """``log_lag`` and ``elapsed``, the two continuous time inputs, of every real slot."""
+    return explode_slots(ex, keys, {
+        "log_lag": F.transform(_lag(ex), tf.log_lag),
+        "elapsed": F.transform("elapsed_time", lambda e: tf.clamp_elapsed(e)),
+        "m": F.col("attention_mask")}).filter("m = 1")
+
 
-    ``cols`` maps input column to output column.  The two statistics per
-    column are one aggregate, read back as scalars.
-    """
-    fit = slots.filter(real)
-    stats = fit.agg(*[e for c in cols for e in (F.avg(c).alias(f"m_{c}"),
-                                               F.var_pop(c).alias(f"v_{c}"))]).first()
-    return fit.withColumns({
-        out: (F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit((stats[f"v_{c}"] + eps) ** 0.5)
-        for c, out in cols.items()})
+def scaled_inputs(slots: DataFrame, keys: list[str], scaling: Scaling) -> DataFrame:
+    return slots.select(*keys, "slot", scaling.z_score("log_lag").alias("z_lag"),
+                        scaling.z_score("elapsed").alias("z_elapsed"))
 
 
 def standardized_time_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores of log lag and clamped elapsed time over real training slots."""
-    ex = build_training_examples(Tables(spark, data_dir))
-    slots = explode_slots(ex, TRAIN_KEYS, {
-        "log_lag": F.transform(_lag(ex), tf.log_lag),
-        "elapsed": F.transform("elapsed_time", lambda e: tf.clamp_elapsed(e)),
-        "m": F.col("attention_mask")})
-    z = standardize(slots, {"log_lag": "z_lag", "elapsed": "z_elapsed"}, F.col("m") == 1)
-    return z.select(*TRAIN_KEYS, "slot", "z_lag", "z_elapsed")
+    slots = time_inputs(build_training_examples(Tables(spark, data_dir)), TRAIN_KEYS)
+    return scaled_inputs(slots, TRAIN_KEYS, Scaling.fit(slots, TIME_INPUTS))
+
+
+def standardized_evaluation_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same z-scores for evaluation contexts, from the statistics saved in training."""
+    t = Tables(spark, data_dir)
+    split, _, _ = split_questions(t)
+    windows = sq.training_windows(split.where("split = 'train'"), t.questions(), WINDOW, STRIDE)
+    path = new_output_dir(spark, "time_input_scaling")
+    Scaling.fit(time_inputs(windows, TRAIN_KEYS), TIME_INPUTS).save(spark, path)
+    contexts = sq.evaluation_contexts(split, t.questions(), WINDOW)
+    return scaled_inputs(time_inputs(contexts, ["row_id"]), ["row_id"], Scaling.load(spark, path))
 
 
 def evaluation_slot_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,3 +246,13 @@ ls AS (SELECT row_id, label, CAST(list_sum(decoder_attention_mask) - 1 AS INTEGE
 SELECT row_id, label, last_slot,
        1 / (1 + exp(-(((input_ids[last_slot + 1] % 7) - 3) / 2.0))) AS probability
 FROM ls"""
+
+STANDARDIZED_EVALUATION_FEATURES_SQL = TRAIN_SLOTS_CTE + """,
+stats AS (
+  SELECT AVG(lg) AS lg_mean, VAR_POP(lg) AS lg_var, AVG(e) AS e_mean, VAR_POP(e) AS e_var
+  FROM (SELECT ln(1 + lag_minutes) AS lg, LEAST(GREATEST(CAST(el AS DOUBLE), 0), 300) AS e
+        FROM lagged WHERE m = 1))
+SELECT row_id, slot, (ln(1 + lag_minutes) - lg_mean) / sqrt(lg_var + 0.00001) AS z_lag,
+       (LEAST(GREATEST(CAST(el AS DOUBLE), 0), 300) - e_mean) / sqrt(e_var + 0.00001) AS z_elapsed
+FROM (""" + EVAL_SLOTS_CTE + """
+  SELECT * FROM lagged WHERE m = 1), stats"""

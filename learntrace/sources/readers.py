@@ -21,9 +21,14 @@ from learntrace.sources.schemas import (
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table file or folder; CSV when the path ends in .csv, else Parquet."""
+    """Read a table file or folder; CSV when the path ends in .csv, else Parquet.
+
+    CSV values may be quoted and then hold commas, line breaks and doubled quotes, so one task
+    reads a whole file: deliver a large table as many files.  All files of a folder need the same
+    header; another one is an error.
+    """
     if path.lower().endswith(".csv"):
-        return spark.read.option("header", True).csv(path)
+        return spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
     return spark.read.parquet(path)
 
 

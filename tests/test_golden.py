@@ -171,9 +171,8 @@ def test_attention_pool_constant_similarity(spark, golden_log, golden_questions)
     pooled = {r["q_slot"]: r["pooled"] for r in
               pr.pooled_history(pairs, vectors, ["user_id", "window_start"]).collect()}
     assert sorted(pooled) == [1, 2, 3]
-    # Keys are the strictly earlier *slots*, so slot 2 also weighs slot 1,
-    # answered at the same time: (e^(8/6.490188) * 1 + e^(8/5.656854) * 0) / sum.
-    assert pooled[1] == pytest.approx(1.0) and pooled[2] == pytest.approx(0.454728, abs=1e-6)
+    # Slots 1 and 2 were answered at the same time, so both only see slot 0.
+    assert pooled[1] == pooled[2] == pytest.approx(1.0)
     assert pooled[3] == pytest.approx(0.666402, abs=1e-6)
 
 

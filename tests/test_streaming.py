@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from learntrace.operators import bundles as bd
 from learntrace.operators import questions as qs
+from learntrace.operators.history import point_in_time_features
+from learntrace.plans import model as md
+from learntrace.plans.split_jobs import split_questions
 from learntrace.plans.tables import Tables
 from learntrace.session import new_output_dir
 from learntrace.sources.ingest import validate_interactions
 from learntrace.streaming.ingest import IngestPaths, run_ingest
 from learntrace.streaming.question_stats import run_question_stats
 from learntrace.streaming.time_lag import run_time_lag
+from learntrace.streaming.user_features import run_scores, run_user_features
 from tests.compare import assert_same, data_dir
 
 
@@ -71,3 +75,29 @@ def test_time_lag_with_late_rows(spark, tmp_path):
     got = run_time_lag(spark, _files(src), root, max_files_per_trigger=1)
     expected = bd.time_lag(Tables(spark, data_dir("sf0.001")).log())
     assert_same(got, expected.toPandas(), key=["row_id"])
+
+
+def test_user_features_with_late_rows_and_copies(spark, tmp_path):
+    log, src, later = _arrivals(spark, tmp_path)
+    root = new_output_dir(spark, "test_stream_features")
+    run_user_features(spark, _files(src), root, max_files_per_trigger=1)
+    _write_round2(src, later)
+    got = run_user_features(spark, _files(src), root, max_files_per_trigger=1)
+    expected = point_in_time_features(Tables(spark, data_dir("sf0.001")).log())
+    assert_same(got, expected.toPandas(), key=["row_id"])
+
+
+def test_streamed_scores_equal_batch_scores(spark, tmp_path):
+    tables = Tables(spark, data_dir("sf0.001"))
+    split, _, _ = split_questions(tables)
+    inputs = md.question_inputs(split.where("split = 'train'"), tables.questions())
+    features = md.feature_frame(split, tables.questions(), inputs)
+    md.publish(md.fit(features, max_iter=5).model, "test_stream", None, inputs)
+    saved = md.load_run(spark, "test_stream"), md.load_question_inputs(spark, "test_stream")
+
+    _, src, later = _arrivals(spark, tmp_path)
+    root = new_output_dir(spark, "test_stream_scores")
+    run_scores(spark, _files(src), root, *saved, max_files_per_trigger=1)
+    _write_round2(src, later)
+    got = run_scores(spark, _files(src), root, *saved, max_files_per_trigger=1)
+    assert_same(got, md.probabilities(saved[0], features).toPandas(), tol=1e-12, key=["row_id"])
