@@ -30,9 +30,10 @@ def score_toxicity(docs: DataFrame, model: RatioModel, keep: list[str]) -> DataF
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier does not reject, with their own columns."""
-    scored = score_toxicity(docs, fit_toxicity(docs, labels), docs.columns)
-    return scored.where("predicted = 0").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents that the classifier does not reject, with their own columns, whatever their names."""
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs["text"])
+    scored = score_toxicity(rows, fit_toxicity(docs, labels), ["row"])
+    return scored.where("predicted = 0").select("row.*")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
