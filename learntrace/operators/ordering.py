@@ -50,8 +50,12 @@ def join_groups(left: DataFrame, right: DataFrame, groups: list[str], others: li
 
 
 def number_within(df: DataFrame, group: str | list[str], order: list[str | Column],
-                  out: str = "seq", num_partitions: int | None = None) -> DataFrame:
-    """Add ``out``: 0-based position of each row within ``group`` in ``order``."""
+                  out: str = "seq", num_partitions: int | None = None,
+                  size: str | None = None) -> DataFrame:
+    """Add ``out``: 0-based position of each row within ``group`` in ``order``.
+
+    With ``size``, a column of that name holds the number of rows in the group.
+    """
     n = _partitions(df, num_partitions)
     group = _names(group)
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
@@ -67,8 +71,9 @@ def number_within(df: DataFrame, group: str | list[str], order: list[str | Colum
     earlier = Window.partitionBy(*group).orderBy("_task").rowsBetween(
         Window.unboundedPreceding, -1)
     runs = runs.withColumn("_before", F.coalesce(F.sum("_run").over(earlier), F.lit(0)))
-    numbered = join_groups(ranged, runs.select("_task", *group, "_before", "_first"),
-                           group, ["_task"])
+    if size:
+        runs = runs.withColumn(size, F.sum("_run").over(Window.partitionBy(*group)))
+    numbered = join_groups(ranged, runs.drop("_run"), group, ["_task"])
     return numbered.withColumn(
         out, (F.col("_before") + F.col("_mid") - F.col("_first")).cast("long")
     ).drop("_task", "_mid", "_before", "_first")

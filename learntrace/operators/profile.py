@@ -32,6 +32,12 @@ def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+def for_every_column(found: DataFrame, columns: list[str], count: str) -> DataFrame:
+    """One row per column; those without a value have ``count`` 0 and NULL for the rest."""
+    names = found.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").fillna(0, [count])
+
+
 def numeric_moments(long: DataFrame) -> DataFrame:
     return long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
@@ -96,7 +102,7 @@ def describe_columns(q: DataFrame) -> DataFrame:
     long = long_values(q, NUMERIC_COLUMNS)
     moments = numeric_moments(long)
     quantiles = exact_quantiles(long, moments.select("column_name", "count"))
-    numeric = moments.join(quantiles, "column_name", "left").select(
+    numeric = for_every_column(moments.join(quantiles, "column_name"), NUMERIC_COLUMNS, "count").select(
         "column_name", *[F.col(c).cast("double").alias(c) for c in
                          ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]])
     numeric_long = numeric.unpivot(["column_name"], ["count", "mean", "std", "min", "`25%`",
@@ -114,8 +120,9 @@ def approx_quartiles(q: DataFrame, accuracy: int = 10000) -> DataFrame:
     agg = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("qs"))
-    return agg.select("column_name", "n", F.col("qs")[0].alias("q25"),
-                      F.col("qs")[1].alias("q50"), F.col("qs")[2].alias("q75"))
+    return for_every_column(agg, NUMERIC_COLUMNS, "n").select(
+        "column_name", "n", F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("q50"),
+        F.col("qs")[2].alias("q75"))
 
 
 def value_domains(q: DataFrame, columns: list[str] = DOMAIN_COLUMNS) -> DataFrame:

@@ -83,9 +83,8 @@ def training_windows(train: DataFrame, questions: DataFrame, width: int = 100,
     """
     items = slot_items(train, questions)
     numbered = number_within(items.select("user_id", "timestamp", "row_id", "tok",
-                                          "part_token", "el", "y"), "user_id", ORDER, "p")
-    sizes = numbered.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    placed = numbered.join(sizes, "user_id").select(
+                                          "part_token", "el", "y"), "user_id", ORDER, "p", size="n")
+    placed = numbered.select(
         "user_id", "p", "tok", "part_token", "timestamp", "el", "y",
         F.explode(window_starts(F.col("p"), F.col("n"), width, stride)).alias("window_start"))
     item = F.struct((F.col("p") - F.col("window_start")).alias("slot"), "tok", "part_token",

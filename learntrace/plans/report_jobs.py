@@ -56,7 +56,7 @@ long AS (
                   CAST(answered_correctly AS DOUBLE) AS answered_correctly,
                   CAST(prior_question_elapsed_time AS DOUBLE) AS prior_question_elapsed_time
            FROM q) w
-  UNPIVOT (value FOR column_name IN (row_id, "timestamp", user_id, content_id, content_type_id,
+  UNPIVOT INCLUDE NULLS (value FOR column_name IN (row_id, "timestamp", user_id, content_id, content_type_id,
                                      task_container_id, user_answer, answered_correctly,
                                      prior_question_elapsed_time))),
 num AS (
