@@ -32,6 +32,7 @@ SPACE = 32
 UNKNOWN = "und"
 TEXTS_AT_ONCE = 256
 TRIPLES_AT_ONCE = 4096
+TABLE_SIZE = 1 << 22
 
 
 @dataclass
@@ -55,8 +56,22 @@ def letter_vector(letter: int) -> np.ndarray:
     return bits.astype(np.int8) * 2 - 1
 
 
+def distinct(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values and each value's place among them; all are below ``bound``.
+
+    A table is much faster than sorting, as long as one fits.
+    """
+    if bound > TABLE_SIZE:
+        return np.unique(values, return_inverse=True)
+    table = np.zeros(bound, dtype=np.int32)
+    table[values] = 1
+    found = np.flatnonzero(table)
+    table[found] = np.arange(len(found))
+    return found, table[values]
+
+
 def letter_triples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Owner (position in ``texts``) and letters of every triple, as arrays of n and n x 3."""
+    """Owner (position in ``texts``) of every triple and its three letters, as arrays of n and 3 x n."""
     codes = [np.frombuffer(f" {t.lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
              for t in texts]
     owner = np.repeat(np.arange(len(texts)), [len(c) for c in codes])
@@ -66,24 +81,25 @@ def letter_triples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     kept = np.append(True, (letters[1:] != SPACE) | (letters[:-1] != SPACE) | ~same)
     owner, letters = owner[kept], letters[kept]
     inside = owner[2:] == owner[:-2]
-    return owner[2:][inside], np.stack([letters[:-2], letters[1:-1], letters[2:]], axis=1)[inside]
+    return owner[2:][inside], np.stack([letters[i:len(letters) - 2 + i][inside] for i in range(3)])
 
 
 def text_vectors(texts: list[str]) -> np.ndarray:
     """One vector per text: the sum over its letter triples, all zeros without letters."""
     owner, triples = letter_triples(texts)
-    letters, codes = np.unique(triples, return_inverse=True)
+    letters, codes = distinct(triples, 0x110000)
     total = np.zeros((len(texts), SIZE), dtype=np.float64)
     if not len(letters):
         return total
     base = np.stack([letter_vector(int(c)) for c in letters])
     rotated = [np.roll(base, 2, axis=1), np.roll(base, 1, axis=1), base]
-    keys = codes.reshape(-1, 3) @ np.array([len(letters) ** 2, len(letters), 1])
-    distinct, column = np.unique(keys, return_inverse=True)
-    for start in range(0, len(distinct), TRIPLES_AT_ONCE):
-        part = distinct[start:start + TRIPLES_AT_ONCE]
-        first, rest = np.divmod(part, len(letters) ** 2)
-        second, third = np.divmod(rest, len(letters))
+    size = len(letters)
+    keys = (codes[0].astype(np.int64) * size + codes[1]) * size + codes[2]
+    kinds, column = distinct(keys, size ** 3)
+    for start in range(0, len(kinds), TRIPLES_AT_ONCE):
+        part = kinds[start:start + TRIPLES_AT_ONCE]
+        first, rest = np.divmod(part, size ** 2)
+        second, third = np.divmod(rest, size)
         vectors = rotated[0][first] * rotated[1][second] * rotated[2][third]
         here = (column >= start) & (column < start + len(part))
         counts = np.bincount(owner[here] * len(part) + column[here] - start,
@@ -104,9 +120,12 @@ def learn_profiles(docs: DataFrame, texts_per_language: int = 2000) -> Profiles:
     id; they are summed in the tasks, so one vector per language reaches the driver.
     """
     known = docs.select("lang", F.col("doc_id").alias("id"), "text").where("lang is not null")
-    sizes = known.groupBy("lang").agg((texts_per_language / F.count("*")).alias("share"))
+    sizes = known.groupBy("lang").count().collect()
+    share = F.lit(0.0)
+    for row in sizes:
+        share = F.when(F.col("lang") == row["lang"], texts_per_language / row["count"]).otherwise(share)
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = known.join(sizes, "lang").where(draw < F.col("share")).select("lang", "text")
+    chosen = known.where(draw < share).select("lang", "text")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
