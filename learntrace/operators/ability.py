@@ -17,16 +17,16 @@ alone has curvature 1. The solver stops when that proves every value right to ``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learntrace.operators.lbfgs import minimise
 from learntrace.session import materialize
 
-MEMORY = 10  # steps that the quasi-Newton method looks back on
 NEWTON_STEPS = 60
 
 
@@ -101,36 +101,6 @@ def loss_and_gradient(users: DataFrame, ids: np.ndarray, d: np.ndarray) -> tuple
     return float(rows[0]) + 0.5 * float(d @ d), rows[1:] + d
 
 
-def minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray,
-             scale: np.ndarray, tolerance: float, rounds: int) -> np.ndarray:
-    """L-BFGS with halved steps; ``scale`` is a first guess of the curvature of each variable."""
-    x = start
-    value, slope = function(x)
-    steps: list[tuple[np.ndarray, np.ndarray]] = []
-    for _ in range(rounds):
-        if np.linalg.norm(slope) <= tolerance:
-            return x
-        direction, used = -slope, []
-        for s, y in reversed(steps):
-            used.append(s @ direction / (s @ y))
-            direction = direction - used[-1] * y
-        direction = direction / scale
-        for (s, y), share in zip(steps, reversed(used)):
-            direction = direction + (share - y @ direction / (s @ y)) * s
-        length = 1.0
-        while True:
-            next_value, next_slope = function(x + length * direction)
-            fall = 1e-4 * length * (slope @ direction)
-            if next_value <= value + fall + 1e-12 * abs(value) or length < 1e-6:
-                break
-            length /= 2
-        moved, bent = length * direction, next_slope - slope
-        if moved @ bent > 0:
-            steps = [*steps, (moved, bent)][-MEMORY:]
-        x, value, slope = x + moved, next_value, next_slope
-    raise RuntimeError(f"no minimum within {rounds} rounds; gradient {np.linalg.norm(slope):.2g}")
-
-
 def ability_and_difficulty(questions: DataFrame, tolerance: float = 2e-4,
                            rounds: int = 500) -> DataFrame:
     """``kind, id, n_rows, chance_right`` for every user and question with answers.

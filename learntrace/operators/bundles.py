@@ -21,27 +21,18 @@ def distinct_bundles(log: DataFrame) -> DataFrame:
     """One row per bundle with the values of its smallest-row_id row.
 
     Columns: the key, ``first_row_id``, ``n_rows``, ``n_questions`` and the
-    first row's ``content_type_id`` and two ``prior_*`` values.  ``min`` of a
-    struct led by the unique ``row_id`` picks that row whatever the file order.
+    first row's ``content_type_id`` and two ``prior_*`` values, whatever the file order.
     """
-    first = F.min(F.struct(
-        F.col("row_id"), F.col("content_type_id").cast("int").alias("content_type_id"),
-        F.col("prior_question_elapsed_time"), F.col("prior_question_had_explanation")))
-    return (
-        log.groupBy(*BUNDLE_KEY)
-        .agg(first.alias("_first"),
-             F.count(F.lit(1)).alias("n_rows"),
-             F.sum((F.col("content_type_id") == 0).cast("long")).alias("n_questions"))
-        .select(
-            F.col("user_id"), F.col("timestamp"),
-            F.col("task_container_id").cast("int").alias("task_container_id"),
-            F.col("_first.row_id").alias("first_row_id"),
-            F.col("n_rows"), F.coalesce(F.col("n_questions"), F.lit(0)).alias("n_questions"),
-            F.col("_first.content_type_id").alias("content_type_id"),
-            F.col("_first.prior_question_elapsed_time").alias("prior_question_elapsed_time"),
-            F.col("_first.prior_question_had_explanation").alias("prior_question_had_explanation"),
-        )
-    )
+    first = [F.min_by(c, "row_id").alias(c) for c in (
+        "content_type_id", "prior_question_elapsed_time", "prior_question_had_explanation")]
+    return log.groupBy(*BUNDLE_KEY).agg(
+        F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("content_type_id") == 0).alias("n_questions"), *first,
+    ).select(
+        "user_id", "timestamp", F.col("task_container_id").cast("int").alias("task_container_id"),
+        "first_row_id", "n_rows", "n_questions",
+        F.col("content_type_id").cast("int").alias("content_type_id"),
+        "prior_question_elapsed_time", "prior_question_had_explanation")
 
 
 def bundle_time_lag(bundles: DataFrame) -> DataFrame:

@@ -15,9 +15,11 @@ from learntrace.operators.cleaning import elapsed_seconds, questions_only
 from learntrace.operators.ordering import cumulative_within, number_within, with_neighbor
 
 
-def point_in_time_features(log: DataFrame) -> DataFrame:
+def point_in_time_features(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per question row: earlier attempts, right answers, accuracy, minutes since.
 
+    Returns ``row_id``, the columns ``keep`` of the log and the features.
+
     ``prior_accuracy`` is NULL without earlier attempts and
     ``minutes_since_previous`` is NULL without an earlier time; neither is capped.
     """
@@ -36,8 +38,10 @@ def point_in_time_features(log: DataFrame) -> DataFrame:
         .alias("prior_accuracy"),
         ((F.col("timestamp") - F.col("prev_timestamp")) / F.lit(60000.0))
         .alias("minutes_since_previous"))
-    return q.select("row_id", "user_id", "timestamp").join(
-        feats, ["user_id", "timestamp"]).drop("user_id", "timestamp")
+    keep = ["row_id", *(keep or [])]
+    needed = list(dict.fromkeys([*keep, "user_id", "timestamp"]))
+    return q.select(needed).join(feats, ["user_id", "timestamp"]).select(
+        *keep, "prior_attempts", "prior_correct", "prior_accuracy", "minutes_since_previous")
 
 
 def with_part_token(q: DataFrame, questions: DataFrame) -> DataFrame:

@@ -147,18 +147,20 @@ def context_rows(items: DataFrame, width: int) -> DataFrame:
     """Rows that can enter a context, with ``p`` = position in the whole history.
 
     The hold-out is a suffix of each history, so only the hold-out rows and
-    the last ``W - 1`` training rows matter.  The training tail is a top-k per
+    the last ``W - 1`` training rows of users with hold-out rows matter.  The training tail is a top-k per
     user, which Spark limits inside each task before the shuffle, so a long
     history never moves whole; only hold-out rows are numbered in full.
     """
-    train = items.filter(F.col("split") == "train")
+    targets = items.filter(F.col("split") == "valid")
+    train = items.filter(F.col("split") == "train").join(
+        targets.select("user_id").distinct(), "user_id", "left_semi")
     n_train = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_train"))
     latest = Window.partitionBy("user_id").orderBy(F.desc("timestamp"), F.desc("row_id"))
     tail = train.withColumn("_back", F.row_number().over(latest)).filter(
         F.col("_back") <= F.lit(width - 1))
     tail = tail.join(n_train, "user_id").withColumn(
         "p", (F.col("n_train") - F.col("_back")).cast("long")).drop("_back", "n_train")
-    valid = number_within(items.filter(F.col("split") == "valid"), "user_id", ORDER, "_v")
+    valid = number_within(targets, "user_id", ORDER, "_v")
     valid = valid.join(n_train, "user_id", "left").withColumn(
         "p", (F.coalesce(F.col("n_train"), F.lit(0)) + F.col("_v")).cast("long")
     ).drop("_v", "n_train")

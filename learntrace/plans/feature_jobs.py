@@ -11,7 +11,7 @@ from learntrace.operators import bundles as bd
 from learntrace.operators import history as hs
 from learntrace.operators.cleaning import questions_only
 from learntrace.plans.tables import CLEAN_LOG_CTE, Tables
-from learntrace.session import new_output_dir
+from learntrace.session import materialize, new_output_dir
 
 
 def bundle_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,8 @@ def interaction_feature_table_job(spark: SparkSession, data_dir: str) -> DataFra
     """Feature table of question rows, written under the shared output folder."""
     t = Tables(spark, data_dir)
     path = new_output_dir(spark, "interaction_features")
-    interaction_features(t.log(), t.questions()).write.parquet(path)
+    # The log is read three times below, so its repeated deliveries are removed once.
+    interaction_features(materialize(t.log(), "log"), t.questions()).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from learntrace.operators import ability as ab
+from learntrace.operators.lbfgs import minimise
 
 
 def exact(rows: list[tuple[int, int, int]]) -> dict[tuple[str, int], float]:
@@ -53,4 +54,4 @@ def test_says_when_it_has_not_converged():
     def steep(x):
         return float(x @ x), 2 * x + 1e-3 * np.sign(x + 1e-9)
     with pytest.raises(RuntimeError):
-        ab.minimise(steep, np.ones(3), np.ones(3), 1e-9, 3)
+        minimise(steep, np.ones(3), np.ones(3), 1e-9, 3)
