@@ -40,11 +40,12 @@ def position_ids(ts: Column, mask: Column) -> Column:
     otherwise; padding repeats the last real position.
     """
     offset = F.when(F.get(ts, 0) > F.element_at(ts, -1), F.lit(1)).otherwise(F.lit(0))
-    steps = F.transform(ts, lambda t, i: F.when(
-        (i > 0) & (t > F.get(ts, i - 1)) & (F.get(mask, i) == F.lit(1.0)), F.lit(1))
-        .otherwise(F.lit(0)))
-    return F.transform(steps, lambda _, i: offset + F.aggregate(
-        F.slice(steps, 1, i + 1), F.lit(0), lambda acc, x: acc + x))
+    real = F.aggregate(mask, F.lit(0), lambda n, m: n + (m == 1.0).cast("int"))
+    # Times never fall over real slots, so a slot's position is the rank of its time.
+    times = F.array_distinct(F.slice(ts, F.lit(1), real))
+    last = F.greatest(F.size(times) - 1, F.lit(0))
+    return F.transform(ts, lambda t, i: offset + F.when(
+        i < real, F.array_position(times, t).cast("int") - 1).otherwise(last))
 
 
 def lag_bucket(lag_minutes: Column) -> Column:

@@ -124,28 +124,29 @@ def kth_largest(df: DataFrame, col: str, ks: list[int],
 
 def cumulative_within(numbered: DataFrame, group: str | list[str], cols: list[str],
                       prefix: str = "before_", seq: str = "seq",
-                      block: int = 4096) -> DataFrame:
+                      block: int = 4096, levels: int = 2) -> DataFrame:
     """Exclusive running sums of ``cols`` within ``group`` in ``seq`` order.
 
     Rows are cut into blocks of ``block`` consecutive positions.  Sums inside a
     block use a window over ``(group, block)``, which is bounded by the block
-    size; block totals (a table with one row per block) give the offsets of
-    earlier blocks.  So no task ever holds more than one block of a group.
+    size; the block totals are summed in the same way, in blocks of blocks.  So a
+    task holds one block of a group at a time, and only a table with one row per
+    ``block ** levels`` positions is summed per group.
     """
     group = _names(group)
-    blocked = numbered.withColumn("_block", F.floor(F.col(seq) / F.lit(block)))
-    inner = Window.partitionBy(*group, "_block").orderBy(seq).rowsBetween(
+    blocked = numbered.withColumn(
+        "_block", F.floor(F.col(seq) / F.lit(block)) if levels else F.lit(0).cast("long"))
+    earlier = Window.partitionBy(*group, "_block").orderBy(seq).rowsBetween(
         Window.unboundedPreceding, -1)
-    local = blocked.select("*", *[
-        F.coalesce(F.sum(c).over(inner), F.lit(0)).alias("_in_" + c) for c in cols])
-    totals = blocked.groupBy(*group, "_block").agg(
-        *[F.sum(c).alias("_tot_" + c) for c in cols])
-    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, "_block", *[
-        F.coalesce(F.sum("_tot_" + c).over(earlier), F.lit(0)).alias("_off_" + c)
-        for c in cols])
-    joined = join_groups(local, offsets, group, ["_block"])
-    return joined.select(
-        *[c for c in numbered.columns],
-        *[(F.col("_off_" + c) + F.col("_in_" + c)).alias(prefix + c) for c in cols])
+    inside = blocked.select("*", *[
+        F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(prefix + c) for c in cols])
+    if not levels:
+        return inside.drop("_block")
+    totals = blocked.groupBy(*group, "_block").agg(*[F.sum(c).alias(c) for c in cols])
+    offsets = cumulative_within(totals.withColumnRenamed("_block", "_at"), group, cols, "_before_",
+                                "_at", block, levels - 1)
+    joined = join_groups(inside, offsets.select(*group, F.col("_at").alias("_block"),
+                                                *[F.col(f"_before_{c}").alias(f"_offset_{c}") for c in cols]),
+                         group, ["_block"])
+    return joined.select(*numbered.columns, *[
+        (F.col(f"_offset_{c}") + F.col(prefix + c)).alias(prefix + c) for c in cols])

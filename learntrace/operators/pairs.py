@@ -22,53 +22,47 @@ def real_slots(mask: str = "attention_mask") -> Column:
     return F.aggregate(F.col(mask), F.lit(0), lambda acc, m: acc + (m == 1).cast("int"))
 
 
-def _at(arr: str, i: Column) -> Column:
-    """0-based element; index -1 reads as the sentinel time -1."""
-    return F.when(i < 0, F.lit(-1).cast("long")).otherwise(F.get(F.col(arr), i.cast("int")))
-
-
 def causal_pairs(examples: DataFrame, keys: list[str], strict: bool = False,
                  extra: list[str] | None = None) -> DataFrame:
-    """``(keys, q_slot, k_slot, q_timestamp, k_timestamp)`` with ``k <= q`` (``k < q``
-    when ``strict``) over real slots; ``extra`` array columns are carried along."""
-    r = real_slots()
-    qs = examples.select(*keys, "timestamp", *(extra or []), r.alias("_r")).filter(
-        F.col("_r") > 0)
-    qs = qs.select("*", F.explode(F.sequence(F.lit(0), F.col("_r") - F.lit(1))).alias("q_slot"))
-    last_k = F.col("q_slot") - F.lit(1) if strict else F.col("q_slot")
-    qs = qs.filter(last_k >= 0)
-    pairs = qs.select("*", F.explode(F.sequence(F.lit(0), last_k)).alias("k_slot"))
+    """``(keys, q_slot, k_slot, q_timestamp, k_timestamp, q_before, k_before)`` with ``k <= q``
+    (``k < q`` when ``strict``) over real slots.
+
+    ``before`` is the time of the slot before, -1 for slot 0.  Of each ``extra`` array column the
+    query's and the key's value follow, named with ``q_`` and ``k_``.  A pair carries these values
+    only, never the example's arrays.
+    """
+    n = real_slots()
+    slots = F.transform(F.when(n > 0, F.sequence(F.lit(0), n - 1)), lambda i: F.struct(
+        i.alias("slot"), F.get("timestamp", i).alias("timestamp"),
+        F.when(i > 0, F.get("timestamp", i - 1)).otherwise(F.lit(-1)).alias("before"),
+        *[F.get(c, i).alias(c) for c in extra or []]))
+    queries = examples.select(*keys, slots.alias("slots")).select("*", F.explode("slots").alias("q"))
+    earlier = F.slice("slots", F.lit(1), F.col("q.slot") + F.lit(0 if strict else 1))
+    pairs = queries.select(*keys, "q", F.explode(earlier).alias("k"))
+    values = ["timestamp", "before", *(extra or [])]
     return pairs.select(
-        *keys, F.col("q_slot").cast("int").alias("q_slot"),
-        F.col("k_slot").cast("int").alias("k_slot"),
-        _at("timestamp", F.col("q_slot")).alias("q_timestamp"),
-        _at("timestamp", F.col("k_slot")).alias("k_timestamp"),
-        "timestamp", *(extra or []))
+        *keys, F.col("q.slot").alias("q_slot"), F.col("k.slot").alias("k_slot"),
+        *[F.col(f"{side}.{v}").alias(f"{side}_{v}") for v in values for side in ("q", "k")])
 
 
 def simultaneous_flags(pairs: DataFrame) -> DataFrame:
     """``keep_self``: different times or the same slot; ``keep_cross``: t[q] != t[k - 1]."""
-    q, k = F.col("q_slot"), F.col("k_slot")
     return pairs.withColumns({
-        "keep_self": (F.col("q_timestamp") != F.col("k_timestamp")) | (q == k),
-        "keep_cross": F.col("q_timestamp") != _at("timestamp", k - F.lit(1)),
+        "keep_self": (F.col("q_timestamp") != F.col("k_timestamp")) | (F.col("q_slot") == F.col("k_slot")),
+        "keep_cross": F.col("q_timestamp") != F.col("k_before"),
     })
 
 
 def pair_lags(pairs: DataFrame) -> DataFrame:
     """Minutes between query and key (not capped), with neither, both or one shifted by a step."""
-    query, key = F.col("q_timestamp"), F.col("k_timestamp")
-    before_query = _at("timestamp", F.col("q_slot") - F.lit(1))
-    before_key = _at("timestamp", F.col("k_slot") - F.lit(1))
-
-    def minutes(later: Column, earlier: Column) -> Column:
-        return F.greatest(later - earlier, F.lit(0)).cast("double") / F.lit(tf.MS_PER_MINUTE)
+    def minutes(later: str, earlier: str) -> Column:
+        return F.greatest(F.col(later) - F.col(earlier), F.lit(0)).cast("double") / F.lit(tf.MS_PER_MINUTE)
 
     return pairs.withColumns({
-        "lag_minutes": minutes(query, key),
-        "shifted_lag_minutes": minutes(before_query, before_key),
-        "query_shifted_lag_minutes": minutes(before_query, key),
-        "key_shifted_lag_minutes": minutes(query, before_key),
+        "lag_minutes": minutes("q_timestamp", "k_timestamp"),
+        "shifted_lag_minutes": minutes("q_before", "k_before"),
+        "query_shifted_lag_minutes": minutes("q_before", "k_timestamp"),
+        "key_shifted_lag_minutes": minutes("q_timestamp", "k_before"),
     })
 
 
@@ -113,24 +107,20 @@ def relative_weight(ratio: str, group: list[str]) -> Column:
 def pooled_history(pairs: DataFrame, vectors: DataFrame, keys: list[str]) -> DataFrame:
     """Softmax-weighted mean of the answers at earlier times per query slot.
 
-    ``pairs`` holds causal pairs with ``input_ids`` and ``target`` arrays; answers given at the
+    ``pairs`` holds causal pairs with ``input_ids`` and ``target``; answers given at the
     query's own time stay hidden.  Weight = exp(dot(v_q, v_k) / scale(lag)), relative to the
     slot's largest.
     """
-    p = pairs.filter(F.col("k_timestamp") < F.col("q_timestamp")).withColumns({
-        "_qt": F.get(F.col("input_ids"), F.col("q_slot")),
-        "_kt": F.get(F.col("input_ids"), F.col("k_slot")),
-        "_y": F.get(F.col("target"), F.col("k_slot")).cast("double"),
-    })
-    p = join_vectors(p, F.col("_qt"), "_vq", vectors)
-    p = join_vectors(p, F.col("_kt"), "_vk", vectors)
+    p = pairs.filter(F.col("k_timestamp") < F.col("q_timestamp"))
+    p = join_vectors(p, F.col("q_input_ids"), "_vq", vectors)
+    p = join_vectors(p, F.col("k_input_ids"), "_vk", vectors)
     lag = F.greatest(F.col("q_timestamp") - F.col("k_timestamp"), F.lit(0)).cast("double") \
         / F.lit(tf.MS_PER_MINUTE)
     p = p.withColumn("_ratio", dot(F.col("_vq"), F.col("_vk")) / tf.time_decay_scale(lag))
     p = p.withColumn("_w", relative_weight("_ratio", [*keys, "q_slot"]))
     return p.groupBy(*keys, "q_slot").agg(
         F.count(F.lit(1)).alias("n_keys"),
-        (F.sum(F.col("_w") * F.col("_y")) / F.sum("_w")).alias("pooled"))
+        (F.sum(F.col("_w") * F.col("k_target")) / F.sum("_w")).alias("pooled"))
 
 
 def target_pool(contexts: DataFrame, vectors: DataFrame) -> DataFrame:
