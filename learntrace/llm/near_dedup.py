@@ -8,9 +8,9 @@ coordinate with a probability equal to their (weighted) Jaccard similarity.
 
 Sets that agree on a whole band of coordinates are candidates, and the exact similarity of
 their shingles decides.  Equal sets count as one from the start.  In a band, candidates are
-compared with a few central pivots rather than with each other, and once the links found have
-joined sets into classes, members of different classes are compared in full, and no link between candidates is lost.  Many
-texts just below the threshold to each other are the costly case.
+compared with a few central pivots rather than with each other.  Once the links found have
+joined sets into classes, members of different classes are compared if they share one of their
+rarest shingles early enough to reach the threshold, so no link between candidates is lost.
 
 Defined results: texts with fewer than five words match when their words are the same,
 texts without words when they are the same but for outer white space; a null text counts
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from learntrace.llm.batches import keep_rows, map_texts
+from learntrace.llm.rare_shingles import rare_pairs
 from learntrace.llm.word_hashes import mix, shingles
 from learntrace.session import materialize
 
@@ -132,19 +133,20 @@ def join_classes(links: DataFrame, classes: DataFrame | None = None) -> DataFram
             return labels
 
 
-def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, threshold: float,
-            text: str) -> DataFrame:
-    """The pairs ``a, b`` of sets whose exact similarity reaches the threshold."""
-    pairs = materialize(pairs, "candidates")
-    needed = pairs.select("a").union(pairs.select("b")).distinct()
-    texts = sets.join(needed, sets["set_id"] == needed["a"], "left_semi")
+def shingle_sets(needed: DataFrame, docs: DataFrame, sets: DataFrame, text: str) -> DataFrame:
+    """``set_id, elements`` of the sets in ``needed``, read from one text of each."""
+    texts = sets.join(needed.select("set_id"), "set_id", "left_semi")
     source = docs.join(texts.select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"),
                                     "set_id"),
                        docs["doc_id"].eqNullSafe(F.col("_doc"))
                        & (F.xxhash64(docs[f"`{text}`"]) == F.col("_text"))).select(
         "set_id", docs[f"`{text}`"].alias("text"))
-    elements = materialize(map_texts(source, set_elements, "elements binary", "text", ["set_id"])
-                           .dropDuplicates(["set_id"]), "shingles")
+    return materialize(map_texts(source, set_elements, "elements binary", "text", ["set_id"])
+                       .dropDuplicates(["set_id"]), "shingles")
+
+
+def similar(pairs: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a, b`` of sets whose exact similarity reaches the threshold."""
     left = elements.select(F.col("set_id").alias("a"), F.col("elements").alias("left"))
     right = elements.select(F.col("set_id").alias("b"), F.col("elements").alias("right"))
     return materialize(pairs.join(left, "a").join(right, "b").where(
@@ -176,9 +178,9 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, text: str = "text
         F.min(F.struct(order.alias("order"), "set_id")).alias("pivot")).select(
         "band", "bucket", F.col("pivot.set_id").alias("pivot"))
     shared = materialize(crowded.join(pivots, ["band", "bucket"]), "pivots")
+    elements = shingle_sets(shared.select("set_id").distinct(), docs, sets, text)
     links = similar(shared.where("set_id <> pivot").select(
-        F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct(),
-        docs, sets, threshold, text)
+        F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct(), elements, threshold)
     classes = join_classes(links)
 
     # What the pivots missed: members of one bucket that are still in different classes.
@@ -186,16 +188,9 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, text: str = "text
         "class", F.coalesce("class", "set_id"))
     mixed = placed.groupBy("band", "bucket").agg(
         F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    members = placed.join(mixed, ["band", "bucket"]).select(
-        "band", "bucket", "set_id", "set_size", "class", "pivot")
-    a, b = members.alias("a"), members.alias("b")
-    fits = ((F.col("a.class") < F.col("b.class"))
-            & (F.col("a.set_id") != F.col("a.pivot")) & (F.col("b.set_id") != F.col("b.pivot"))
-            & (F.col("a.set_size") >= threshold * F.col("b.set_size"))
-            & (F.col("b.set_size") >= threshold * F.col("a.set_size")))
-    rest = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                  & fits).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-    more = similar(rest.distinct(), docs, sets, threshold, text)
+    apart = placed.join(mixed, ["band", "bucket"]).select("set_id", "class").distinct()
+    rest = materialize(rare_pairs(apart.join(elements, "set_id"), threshold), "candidates")
+    more = similar(rest, elements, threshold)
     if not more.isEmpty():
         classes = join_classes(more, classes)
 
