@@ -9,7 +9,8 @@ the samples are the Gumbel top k: distinct, and drawn without replacement.  The
 left in the end gives the threshold behind each sample's inclusion probability.
 
 Random numbers depend only on the row's key and the position, so results do not depend on
-how rows are spread over tasks.  Walks run for all texts of a batch at once.
+how rows are spread over tasks.  Walks run for all texts of a batch at once, and each distinct
+word of a batch has one lattice.
 
 The pieces of a unigram model have the log probabilities that it stores.  A BPE vocabulary
 has ranks instead; pieces then weigh ``1 / (rank + 10)``.
@@ -32,9 +33,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learntrace.llm.batches import free_name, text_slices
-from learntrace.llm.word_hashes import BASE, mix
+from learntrace.llm.word_hashes import BASE, mix, powers
 
 SPACE = 0x2581  # the sign that stands for a space in pieces
+OWN_SIGN = 0x110000  # that sign in a text itself, which no piece may match
+OPTION_BITS = 16
 TABLE_BITS = 21
 SLICE_CHARS = 250_000
 SAMPLES = ("samples array<struct<pieces: array<int>, log_prob: double, inclusion: double>>")
@@ -56,9 +59,10 @@ class Vocabulary:
         self.pieces = [self.processor.id_to_piece(i) for i in ids]
         self.is_byte = np.array([self.processor.is_byte(i) for i in ids])
         self.byte_ids = np.flatnonzero(self.is_byte)
-        self.signs: list[str | None] = list(self.pieces)
+        signs = [piece.replace(chr(SPACE), " ").encode() for piece in self.pieces]
         for value, piece in enumerate(self.byte_ids):
-            self.signs[piece] = chr(value) if value < 128 else None
+            signs[piece] = bytes([value])
+        self.signs = pa.array(signs, pa.binary())
         self.log_probs = self.piece_weights()
         entries: dict[int, int] = {}  # hash of every start of a piece: its id, or -1
         for i in ids:
@@ -107,15 +111,15 @@ class Vocabulary:
             found[missing[good]] = other[good]
         return found
 
-    def decode(self, pieces: np.ndarray) -> str:
-        """The text of a segmentation."""
-        found = list(map(self.signs.__getitem__, pieces.tolist()))
-        if None in found:  # bytes of longer characters
-            text = b"".join(bytes([int(self.pieces[i][3:5], 16)]) if self.is_byte[i]
-                            else self.pieces[i].encode() for i in pieces).decode("utf-8", "replace")
-        else:
-            text = "".join(found)
-        return text.replace(chr(SPACE), " ")[1:]
+    def decode(self, segmentations: list[np.ndarray]) -> list[str]:
+        """The texts of some segmentations."""
+        if not segmentations:
+            return []
+        spelled = self.signs.take(pa.array(np.concatenate(segmentations)))
+        offsets = np.frombuffer(spelled.buffers()[1], np.int32)
+        cuts = offsets[np.cumsum([0, *map(len, segmentations)])].tolist()
+        letters = memoryview(spelled.buffers()[2] or b"")
+        return [str(letters[low + 1:high], "utf-8", "replace") for low, high in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -125,25 +129,45 @@ def vocabulary(model_file: str) -> Vocabulary:
 
 
 class Lattice:
-    """All pieces at all positions of some texts, with their exact chances.
+    """All pieces at all positions of the distinct words of some texts, with their exact chances.
 
     Pieces do not reach across the start of a word, so that each word is a lattice of its own.
+    ``at`` leads from each character of the texts to that of the distinct word.  A step in a
+    text is one number: its place and which of the pieces there it takes.
     """
 
     def __init__(self, texts: list[str], vocab: Vocabulary) -> None:
-        marked = [chr(SPACE) + t.replace(" ", chr(SPACE)) if t else "" for t in texts]
         self.vocab = vocab
-        self.codes = codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
-        self.bounds = np.concatenate([[0], np.cumsum([len(t) for t in marked])]).astype(np.int64)
+        codes = np.frombuffer("".join([" " + t if t else "" for t in texts]).encode("utf-32-le"),
+                              np.uint32).copy()
+        codes[codes == SPACE] = OWN_SIGN
+        codes[codes == ord(" ")] = SPACE
+        self.bounds = np.cumsum([0, *[len(t) + 1 if t else 0 for t in texts]])
         space = codes == SPACE
         opens = space.copy()
         opens[1:] &= ~space[:-1]
         opens[self.bounds[:-1][np.diff(self.bounds) > 0]] = True
         self.words = np.flatnonzero(opens)
-        stops = np.append(self.words[1:], len(codes))[:len(self.words)]
-        self.word_end = np.repeat(stops, stops - self.words)
+        self.keep_distinct(codes, np.diff(np.append(self.words, len(codes))))
         self.find_edges()
         self.sum_backwards()
+        options = np.diff(self.first)
+        self.before = np.append(0, np.cumsum(options[self.at]))  # options at earlier characters
+
+    def keep_distinct(self, codes: np.ndarray, lengths: np.ndarray) -> None:
+        """Set ``codes`` to the characters of the distinct words, and ``at``, ``word_end``."""
+        up, down = powers(1 << max(20, len(codes).bit_length()))
+        sums = np.append(np.uint64(0), np.cumsum((codes + np.uint64(1)) * up[:len(codes)]))
+        names = (sums[self.words + lengths] - sums[self.words]) * down[self.words]
+        _, chosen, number = np.unique(names, return_index=True, return_inverse=True)
+        for picked, numbers in ((chosen, number), (np.arange(len(names)), np.arange(len(names)))):
+            sizes = lengths[picked]
+            ends = np.cumsum(sizes)
+            self.codes = codes[ranges(self.words[picked], self.words[picked] + sizes)[1]]
+            self.at = np.arange(len(codes)) + np.repeat((ends - sizes)[numbers] - self.words, lengths)
+            self.word_end = np.repeat(ends, sizes)
+            if self.at.max(initial=-1) < len(self.codes) and (self.codes[self.at] == codes).all():
+                break  # else two words share a hash, and every word stands for itself
 
     def find_edges(self) -> None:
         """``start, length, piece, weight`` of every piece that fits, by start."""
@@ -169,10 +193,10 @@ class Lattice:
         order = np.argsort(start, kind="stable")
         self.start, self.step, self.piece = start[order], step[order], piece[order]
         n_bytes = 1 + (codes[self.start] > 0x7F) + (codes[self.start] > 0x7FF).astype(np.int64) \
-            + (codes[self.start] > 0xFFFF)
+            + (codes[self.start] > 0xFFFF) - (codes[self.start] == OWN_SIGN)
         byte = self.vocab.log_probs[self.vocab.byte_ids].mean() if len(self.vocab.byte_ids) else -20
         self.weight = np.where(self.piece >= 0, self.vocab.log_probs[self.piece], n_bytes * byte)
-        self.first = np.searchsorted(self.start, np.arange(size + 1))
+        self.first = np.append(0, np.cumsum(np.bincount(self.start, minlength=size)))
 
     def sum_backwards(self) -> None:
         """Turn weights into the log chance of each piece, given that its start is reached."""
@@ -196,22 +220,30 @@ class Lattice:
         self.running = np.append(0, self.running)
 
     def walk(self, places: np.ndarray, texts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """Pieces of random walks from some places to the ends of their words, in text order.
+        """Steps of random walks from some places to the ends of their words, in text order.
 
         ``texts`` has the number of each place's text and ``seeds`` one seed per text.
         """
         taken = []
         while len(places):
-            chosen = self.running[self.first[places]] + uniform(
-                seeds[texts], places - self.bounds[texts])
-            edges = np.clip(np.searchsorted(self.running, chosen) - 1, self.first[places],
-                            self.first[places + 1] - 1)
-            taken.append(edges)
-            places = places + self.step[edges]
-            going = places < self.word_end[self.start[edges]]
-            places, texts = places[going], texts[going]
+            at = self.at[places]
+            low = self.first[at]
+            chosen = self.running[low] + uniform(seeds[texts], places - self.bounds[texts])
+            edges = self.first[at + 1] - 1  # the longest piece is most often the right one
+            rest = np.flatnonzero((self.running[edges] >= chosen) & (edges > low))
+            while len(rest):
+                edges[rest] -= 1
+                rest = rest[(self.running[edges[rest]] >= chosen[rest]) & (edges[rest] > low[rest])]
+            taken.append((places << OPTION_BITS) + edges - low)
+            size = self.step[edges]
+            going = at + size < self.word_end[at]
+            places, texts = (places + size)[going], texts[going]
         return np.sort(np.concatenate(taken)) if taken else np.zeros(0, np.int64)
 
+    def edges(self, steps: np.ndarray) -> np.ndarray:
+        """The lattice's pieces that some steps take."""
+        return self.first[self.at[steps >> OPTION_BITS]] + (steps & ((1 << OPTION_BITS) - 1))
+
 
 def uniform(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Numbers between 0 and 1, both excluded, from a seed and a place."""
@@ -225,75 +257,105 @@ def sample_texts(texts: list[str], keys: list[int], vocab: Vocabulary,
     lattice = Lattice(texts, vocab)
     seeds = mix(np.array(keys, np.int64).view(np.uint64))
     bounds, words = lattice.bounds, lattice.words
-    # Per text: samples as (edges, log probability), and open branches as a heap of
-    # (-rank, log probability, edge, number of the sample it leaves).
+    word_cuts = np.searchsorted(words, bounds)
+    # Per text: samples as (steps, log probability), and open branches as a heap of
+    # (-rank, log probability, step, number of the sample it leaves).
     samples: list[list[tuple[np.ndarray, float]]] = [[] for _ in texts]
     branches: list[list[tuple[float, float, int, int]]] = [[] for _ in texts]
+    first_ranks = -np.log(-np.log(uniform(seeds, np.full(len(texts), -1))))
     for turn in range(k):
-        active, heads, starts = [], [], []
+        active, kept, starts = [], [], []
+        ranks, log_probs = np.zeros(len(texts)), np.zeros(len(texts))
         for i in range(len(texts)):
-            low, high = np.searchsorted(words, bounds[i:i + 2])
+            own_words = words[word_cuts[i]:word_cuts[i + 1]]
             if turn == 0:
-                rank = -np.log(-np.log(uniform(seeds[i:i + 1], np.array([-1]))[0]))
-                heads.append((rank, 0.0, np.zeros(0, np.int64)))
-                starts.append(words[low:high])
+                ranks[i] = first_ranks[i]
+                kept.append(np.zeros(0, np.int64))
+                starts.append(own_words)
             elif branches[i]:
-                rank, log_prob, edge, parent = heapq.heappop(branches[i])
-                before = samples[i][parent][0]
-                kept = before[:np.searchsorted(before, lattice.first[lattice.start[edge]])]
-                heads.append((-rank, log_prob, np.append(kept, edge)))
-                end = lattice.start[edge] + lattice.step[edge]
-                later = words[low:high][np.searchsorted(words[low:high], end):]
-                inside = end < lattice.word_end[lattice.start[edge]]
-                starts.append(np.append(end, later) if inside else later)
+                rank, log_probs[i], step, parent = heapq.heappop(branches[i])
+                ranks[i] = -rank
+                before, place = samples[i][parent][0], step >> OPTION_BITS
+                kept.append(np.append(before[:np.searchsorted(before, place << OPTION_BITS)], step))
+                size = lattice.step[lattice.edges(step)]
+                later = own_words[np.searchsorted(own_words, place + size):]
+                inside = lattice.at[place] + size < lattice.word_end[lattice.at[place]]
+                starts.append(np.append(place + size, later) if inside else later)
             else:
                 continue
             active.append(i)
         if not active:
             break
-        owners = np.repeat(active, [len(s) for s in starts])
         turn_seeds = mix(seeds, turn + 1)
-        edges = lattice.walk(np.concatenate(starts), owners, turn_seeds)
-        cuts = np.searchsorted(lattice.start[edges], bounds)
-        steps = lattice.chance[edges]
-        for i, (rank, log_prob, kept) in zip(active, heads):
-            own, gains = edges[cuts[i]:cuts[i + 1]], steps[cuts[i]:cuts[i + 1]]
-            reached = log_prob + np.cumsum(gains) - gains
-            samples[i].append((np.concatenate([kept, own]), log_prob + float(gains.sum())))
-            at, other = ranges(lattice.first[lattice.start[own]],
-                               lattice.first[lattice.start[own] + 1])
-            free = other != own[at]
-            at, other = at[free], other[free]
-            chance = reached[at] + lattice.chance[other]
-            noise = uniform(mix(turn_seeds[i:i + 1], 77), other - lattice.first[bounds[i]])
-            ranks = chance - np.log(np.exp(np.minimum(chance - rank, 700)) - np.log(noise))
-            wanted = k + 1 - turn  # no more branches than that can still matter
-            best = np.argpartition(-ranks, wanted)[:wanted] if len(ranks) > wanted \
-                else range(len(ranks))
+        steps = lattice.walk(np.concatenate(starts), np.repeat(active, [len(s) for s in starts]),
+                             turn_seeds)
+        cuts = np.searchsorted(steps, bounds << OPTION_BITS)
+        gains = np.append(0, np.cumsum(lattice.chance[lattice.edges(steps)]))
+        for i, head in zip(active, kept):
+            samples[i].append((np.concatenate([head, steps[cuts[i]:cuts[i + 1]]]),
+                               float(log_probs[i] + gains[cuts[i + 1]] - gains[cuts[i]])))
+        owners = np.repeat(np.arange(len(texts)), np.diff(cuts))
+        reached = log_probs[owners] + gains[:-1] - gains[cuts[owners]]
+        others, other_ranks, chances, other_cuts = open_branches(
+            lattice, steps, owners, reached, ranks, mix(turn_seeds, 77))
+        wanted = k + 1 - turn  # no more branches than that can still matter
+        for i in active:
+            low, high = other_cuts[i], other_cuts[i + 1]
+            best = np.arange(low, high) if high - low <= wanted else \
+                low + np.argpartition(-other_ranks[low:high], wanted)[:wanted]
             for j in best:
-                heapq.heappush(branches[i], (-float(ranks[j]), float(chance[j]), int(other[j]),
-                                             len(samples[i]) - 1))
-    return [[(spell(lattice, edges), log_prob,
+                heapq.heappush(branches[i], (-float(other_ranks[j]), float(chances[j]),
+                                             int(others[j]), len(samples[i]) - 1))
+    pieces = iter(spell(lattice, [steps for found in samples for steps, _ in found]))
+    return [[(next(pieces), log_prob,
               float(-np.expm1(-np.exp(min(log_prob + left[0][0], 700)))) if left else 1.0)
-             for edges, log_prob in found] for found, left in zip(samples, branches)]
+             for _, log_prob in found] for found, left in zip(samples, branches)]
+
 
+def open_branches(lattice: Lattice, steps: np.ndarray, owners: np.ndarray, reached: np.ndarray,
+                  ranks: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The steps not taken along some walks: ``steps, ranks, log probabilities``, and where each text's begin.
 
-def spell(lattice: Lattice, edges: np.ndarray) -> np.ndarray:
-    """Piece ids of a path, with characters outside the vocabulary as bytes."""
+    ``reached`` is the log probability up to each step taken, ``ranks`` has the rank of each
+    text's walk.
+    """
+    places = steps >> OPTION_BITS
+    low = lattice.first[lattice.at[places]]
+    options = lattice.first[lattice.at[places] + 1] - low
+    several = np.flatnonzero(options > 1)
+    walked, edges = ranges(low[several], (low + options)[several])
+    walked = several[walked]
+    free = edges != (low + (steps & ((1 << OPTION_BITS) - 1)))[walked]
+    walked, edges = walked[free], edges[free]
+    texts, option = owners[walked], edges - low[walked]
+    chance = reached[walked] + lattice.chance[edges]
+    number = (lattice.before[places] - lattice.before[lattice.bounds[owners]])[walked] + option
+    noise = uniform(seeds[texts], number)
+    found = chance - np.log(np.exp(np.minimum(chance - ranks[texts], 700)) - np.log(noise))
+    return ((places[walked] << OPTION_BITS) + option, found, chance,
+            np.searchsorted(texts, np.arange(len(ranks) + 1)))
+
+
+def spell(lattice: Lattice, paths: list[np.ndarray]) -> list[np.ndarray]:
+    """Piece ids of some paths, with characters outside the vocabulary as bytes."""
+    if not paths:
+        return []
+    edges = lattice.edges(np.concatenate(paths))
     pieces = lattice.piece[edges].astype(np.int32)
+    cuts = np.cumsum([0, *map(len, paths)])
     unknown = np.flatnonzero(pieces < 0)
-    if not len(unknown):
-        return pieces
-    signs, kinds = np.unique(lattice.codes[lattice.start[edges[unknown]]], return_inverse=True)
-    spelled = [lattice.vocab.byte_ids[list(chr(sign).encode())] for sign in signs]
-    sizes = np.ones(len(pieces), np.int64)
-    sizes[unknown] = np.array([len(ids) for ids in spelled])[kinds]
-    places = (np.cumsum(sizes) - sizes)[unknown]
-    pieces = np.repeat(pieces, sizes)
-    for kind, ids in enumerate(spelled):
-        for place, piece in enumerate(ids):
-            pieces[places[kinds == kind] + place] = piece
-    return pieces
+    if len(unknown):
+        signs, kinds = np.unique(lattice.codes[lattice.start[edges[unknown]]], return_inverse=True)
+        spelled = [lattice.vocab.byte_ids[list(chr(SPACE if sign == OWN_SIGN else sign).encode())]
+                   for sign in signs]
+        sizes = np.ones(len(pieces), np.int64)
+        sizes[unknown] = np.array([len(ids) for ids in spelled])[kinds]
+        ends = np.append(0, np.cumsum(sizes))
+        pieces, cuts = np.repeat(pieces, sizes), ends[cuts]
+        _, places = ranges(ends[unknown], ends[unknown + 1])
+        starts = np.cumsum([0, *map(len, spelled)])
+        pieces[places] = np.concatenate(spelled)[ranges(starts[kinds], starts[kinds + 1])[1]]
+    return [pieces[low:high] for low, high in zip(cuts, cuts[1:])]
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, keep: list[str] | None = None,
@@ -315,9 +377,9 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, keep: lis
         for batch in batches:
             for part, texts in text_slices(batch, text_name, SLICE_CHARS):
                 found = sample_texts(texts, part.column(key_name).to_pylist(), vocab, k)
-                decoded = [all(vocab.decode(pieces) == t for pieces, _, _ in some)
-                           for t, some in zip(texts, found)]
                 flat = [sample for some in found for sample in some]
+                spelled = iter(vocab.decode([pieces for pieces, _, _ in flat]))
+                decoded = [all([next(spelled) == t for _ in some]) for t, some in zip(texts, found)]
                 pieces = pa.ListArray.from_arrays(
                     pa.array(np.cumsum([0, *[len(p) for p, _, _ in flat]]), pa.int32()),
                     pa.array(np.concatenate([p for p, _, _ in flat]), pa.int32()))

@@ -232,9 +232,19 @@ def test_sampled_segmentations_follow_the_lattice():
         assert len({tuple(p.tolist()) for p, _, _ in samples}) == 3
         for pieces, log_prob, _ in samples:
             assert math.exp(log_prob) == pytest.approx(weights[tuple(pieces.tolist())] / total)
-    for text in ("", "a", "x\ty  漢😀 "):
-        for pieces, _, _ in segment_samples.sample_texts([text], [1], vocab, 3)[0]:
-            assert vocab.decode(pieces) == text
+    for text in ("", "a", "x\ty  漢😀 ", "▁ a▁b", "▁"):  # the sign for spaces can be in a text itself
+        samples = segment_samples.sample_texts([text, "a"], [1, 2], vocab, 3)[0]
+        assert vocab.decode([pieces for pieces, _, _ in samples]) == [text] * len(samples)
+
+
+def test_samples_do_not_depend_on_neighbouring_texts():
+    vocab = segment_samples.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [made_up_text(i % 4, 40) for i in range(12)] + ["", "▁漢"]
+    together = segment_samples.sample_texts(texts, list(range(14)), vocab, 3)
+    for key, text in enumerate(texts):
+        alone = segment_samples.sample_texts([text], [key], vocab, 3)[0]
+        assert [p.tolist() for p, _, _ in alone] == [p.tolist() for p, _, _ in together[key]]
+        assert [s[1:] for s in alone] == [pytest.approx(s[1:]) for s in together[key]]
 
 
 def test_unigram_pieces_keep_their_probabilities(tmp_path):
