@@ -10,8 +10,14 @@ highest possible score stays below the threshold is skipped, and the items of th
 scored in full.  Everything above the threshold is retrieved and then verified: the
 five-word shingles of the question and the words of the answer must be there.
 
+How rare a word is and how long items are is counted over all items, and the passages of an
+item depend on its own length only, so its scores are the same however many items there are
+in an index.
+
 Defined results: items without words match nothing; a null text counts as empty.  The answer
-of an item is its last sentence; an item of one sentence is all question.
+of an item is its last sentence; an item of one sentence is all question.  Repeated documents
+and repeated items each give rows of their own, items with equal scores are all reported, and
+an empty table on either side gives no rows.
 """
 
 from __future__ import annotations
@@ -28,9 +34,12 @@ from pyspark.sql import functions as F
 
 from learntrace.llm.batches import text_slices
 from learntrace.llm.word_hashes import SHINGLE_WORDS, shingles, word_hashes, word_shingles
+from learntrace.session import materialize
 
 BLOCK = 8  # items in a block
-SHARD_ITEMS = 1024  # items indexed and sent to the tasks at a time
+INDEX_ITEMS = 1024  # items in one index
+PASS_ITEMS = 16 * INDEX_ITEMS  # items searched in one pass over the documents
+LEAST_STEP = 64  # words from one passage to the next, doubled for longer items
 CELLS = 20_000  # bounds held at once, in passages times blocks
 K1, B = 1.2, 0.75
 ANSWER = re.compile(r"[^.!?\n]*\w[^.!?\n]*[.!?]*\s*\Z")
@@ -42,6 +51,20 @@ def split_item(text: str) -> tuple[str, str]:
     return (text[:found.start()], found[0]) if found and found.start() else (text, "")
 
 
+@dataclass(frozen=True)
+class WordStatistics:
+    """What BM25 needs to know of all test items."""
+
+    items: int
+    mean_length: float
+    words: np.ndarray  # hashes, sorted
+    holders: np.ndarray  # items that hold each word
+
+    def rarity(self, words: np.ndarray) -> np.ndarray:
+        holders = self.holders[np.searchsorted(self.words, words)]
+        return np.log(1 + (self.items - holders + 0.5) / (holders + 0.5))
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """Postings of test items, by word: items, their scores, and the maxima of their blocks."""
@@ -55,20 +78,19 @@ class ItemIndex:
     scores: np.ndarray
     questions: list[np.ndarray]  # shingles, or words if there are fewer than five
     answers: list[np.ndarray]  # distinct words
-    longest: int  # words of the longest item
+    step: int  # words from one passage to the next; no item is longer
 
     @classmethod
-    def build(cls, item_ids: list, texts: list[str]) -> ItemIndex:
+    def build(cls, item_ids: list, texts: list[str], step: int,
+              statistics: WordStatistics) -> ItemIndex:
         parts = [split_item(t) for t in texts]
         words, owners = word_hashes(texts)
         lengths = np.bincount(owners, minlength=len(texts))
         terms, numbers = np.unique(words, return_inverse=True)
         postings, counts = np.unique(numbers * len(texts) + owners, return_counts=True)
         term, item = postings // max(len(texts), 1), postings % max(len(texts), 1)
-        holders = np.bincount(term, minlength=len(terms))
-        rarity = np.log(1 + (len(texts) - holders + 0.5) / (holders + 0.5))
-        size = K1 * (1 - B + B * lengths / max(lengths.mean() if len(texts) else 1, 1))
-        scores = rarity[term] * counts * (K1 + 1) / (counts + size[item])
+        size = K1 * (1 - B + B * lengths / max(statistics.mean_length, 1))
+        scores = statistics.rarity(terms)[term] * counts * (K1 + 1) / (counts + size[item])
         scores /= np.bincount(item, scores, minlength=len(texts))[item]
         blocks = np.zeros((len(terms), -(-len(texts) // BLOCK)), np.float32)
         np.maximum.at(blocks, (term, item // BLOCK), scores.astype(np.float32))
@@ -82,7 +104,7 @@ class ItemIndex:
                    [plain[at == i] if short[i] else question[of == i]
                     for i in range(len(texts))],
                    [np.unique(answer[by == i]) for i in range(len(texts))],
-                   int(lengths.max(initial=0)))
+                   step)
 
     def candidates(self, passages: np.ndarray, terms: np.ndarray,
                    threshold: float) -> Iterator[tuple[int, int, float]]:
@@ -128,14 +150,16 @@ class ItemIndex:
             yield (int(passages[slot // BLOCK]), int(blocks[slot // BLOCK] * BLOCK + slot % BLOCK),
                    float(totals[slot]))
 
-    def matches(self, texts: list[str], threshold: float,
+    def matches(self, words: np.ndarray, owners: np.ndarray, threshold: float,
                 overlap: float) -> dict[tuple[int, int], tuple[float, float, float]]:
-        """Verified items of each text: score, and the shares of question and answer found."""
-        words, owners = word_hashes(texts)
+        """Verified items of each text: score, and the shares of question and answer found.
+
+        ``words`` holds the hashed words of all texts, ``owners`` the numbers of their texts.
+        """
         if not len(words) or not len(self.terms):
             return {}
-        step = max(self.longest, 16)
-        counts = np.bincount(owners, minlength=len(texts))
+        step = self.step
+        counts = np.bincount(owners)
         firsts = np.cumsum(counts) - counts
         windows = np.maximum(-(-counts // step), 1)
         offset = np.cumsum(windows) - windows
@@ -173,12 +197,44 @@ def share(wanted: np.ndarray, there: np.ndarray) -> float:
     return float(np.isin(wanted, there).mean()) if len(wanted) else 1.0
 
 
+def index_items(item_ids: list, texts: list[str], statistics: WordStatistics) -> list[ItemIndex]:
+    """Indexes of at most ``INDEX_ITEMS`` items each, by the length of their passages."""
+    lengths = np.bincount(word_hashes(texts)[1], minlength=len(texts))
+    doublings = np.ceil(np.log2(np.maximum(lengths / LEAST_STEP, 1))).astype(np.int64)
+    indexes = []
+    for doubling in np.unique(doublings):
+        alike = np.flatnonzero(doublings == doubling)
+        for low in range(0, len(alike), INDEX_ITEMS):
+            part = alike[low:low + INDEX_ITEMS]
+            indexes.append(ItemIndex.build([item_ids[i] for i in part], [texts[i] for i in part],
+                                           LEAST_STEP << int(doubling), statistics))
+    return indexes
+
+
+def item_words(items: DataFrame) -> DataFrame:
+    """For each hashed word of the items: ``word, holders, uses`` (items with it, and its count)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_slices(batch):
+                words, owners = word_hashes(texts)
+                terms, numbers = np.unique(words, return_inverse=True)
+                held = np.unique(numbers * len(texts) + owners) // len(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(terms.view(np.int64)),
+                     pa.array(np.bincount(held, minlength=len(terms))),
+                     pa.array(np.bincount(numbers, minlength=len(terms)))],
+                    names=["word", "holders", "uses"])
+
+    return items.select("text").mapInArrow(count, "word long, holders long, uses long").groupBy(
+        "word").agg(F.sum("holders").alias("holders"), F.sum("uses").alias("uses"))
+
+
 def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8,
                text: str = "text", key: str = "doc_id") -> DataFrame:
     """Documents that hold test items: ``doc_id, item_id, score, question_share, answer_share``.
 
-    ``items`` has ``item_id`` and ``text``.  They are indexed in shards of ``SHARD_ITEMS``,
-    sorted by length, and each shard is sent to the tasks and searched from every passage.
+    ``items`` has ``item_id`` and ``text``.  The documents are read once for every
+    ``PASS_ITEMS`` items, whose indexes are sent to the tasks and released after the pass.
     """
     spark = docs.sparkSession
     source = docs.select(docs[f"`{key}`"].alias("doc_id"), docs[f"`{text}`"].alias("text"))
@@ -186,30 +242,43 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
     schema = (f"doc_id {dict(source.dtypes)['doc_id']}, item_id {kinds['item_id']}, score double, "
               "question_share double, answer_share double")
     numbered = items.where(F.col("text").isNotNull()).select("item_id", "text").orderBy(
-        F.length("text"), "item_id")
-
-    def search(shard: int) -> DataFrame:
-        rows = numbered.offset(shard * SHARD_ITEMS).limit(SHARD_ITEMS).collect()
-        index = spark.sparkContext.broadcast(
-            ItemIndex.build([r.item_id for r in rows], [r.text for r in rows]))
+        F.length("text"), "item_id", "text")
+    item_type = items.select("item_id").limit(0).toArrow().schema.field(0).type
+    total = numbered.count()
+    table = materialize(item_words(numbered), "item-words")
+    mean_length = (table.agg(F.sum("uses")).first()[0] or 0) / max(total, 1)
+
+    def indexes(start: int) -> list[ItemIndex]:
+        rows = numbered.offset(start).limit(PASS_ITEMS).collect()
+        texts = [r.text for r in rows]
+        held = pa.table({"word": np.unique(word_hashes(texts)[0]).view(np.int64)})
+        known = table.join(F.broadcast(spark.createDataFrame(held)), "word", "left_semi").toArrow()
+        words = known["word"].to_numpy().view(np.uint64)
+        order = np.argsort(words)
+        return index_items([r.item_id for r in rows], texts, WordStatistics(
+            total, mean_length, words[order], known["holders"].to_numpy()[order]))
+
+    def search(start: int) -> DataFrame:
+        shared = spark.sparkContext.broadcast(indexes(start))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part, texts in text_slices(batch):
-                    found = sorted(index.value.matches(texts, threshold, overlap).items())
-                    values = list(zip(*[value for _, value in found])) or [(), (), ()]
-                    yield pa.RecordBatch.from_arrays([
-                        part.column(0).take(pa.array([d for (d, _), _ in found], pa.int64())),
-                        pa.array([index.value.item_ids[i] for (_, i), _ in found],
-                                 item_type),
-                        *[pa.array(v, pa.float64()) for v in values]],
-                        names=["doc_id", "item_id", "score", "question_share", "answer_share"])
-
-        return source.mapInArrow(run, schema)
+                    words, owners = word_hashes(texts)
+                    for index in shared.value:
+                        found = sorted(index.matches(words, owners, threshold, overlap).items())
+                        values = list(zip(*[value for _, value in found])) or [(), (), ()]
+                        yield pa.RecordBatch.from_arrays([
+                            part.column(0).take(pa.array([d for (d, _), _ in found], pa.int64())),
+                            pa.array([index.item_ids[i] for (_, i), _ in found], item_type),
+                            *[pa.array(v, pa.float64()) for v in values]],
+                            names=["doc_id", "item_id", "score", "question_share", "answer_share"])
+
+        found = materialize(source.mapInArrow(run, schema), "items-found")
+        shared.destroy()
+        return found
 
-    item_type = items.select("item_id").limit(0).toArrow().schema.field(0).type
-    shards = max(-(-numbered.count() // SHARD_ITEMS), 1)
-    return reduce(DataFrame.union, [search(shard) for shard in range(shards)])
+    return reduce(DataFrame.union, [search(start) for start in range(0, max(total, 1), PASS_ITEMS)])
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

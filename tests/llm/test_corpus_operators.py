@@ -202,6 +202,44 @@ def test_test_items_are_found_in_long_texts(docs, spark):
     assert decontamination.find_items(more, items.limit(0)).count() == 0
 
 
+def test_item_scores_equal_plain_bm25_however_items_are_grouped(spark, monkeypatch):
+    texts = [made_up_text(i, 12 + 5 * i) + "? " + made_up_text(i + 50, 3) + "." for i in range(20)]
+    items = spark.createDataFrame([*enumerate(texts), (3, texts[3])], "item_id long, text string")
+    changed = texts[2].split()
+    changed[4] = "other"
+    docs = spark.createDataFrame([(i, f"so {t}") for i, t in enumerate(texts[:9])] + [
+        (90, " ".join(changed)), (91, None), (92, texts[5].upper()), (93, "clean")],
+        "doc_id long, text string")
+
+    words = {i: t.lower().replace("?", "").replace(".", "").split()
+             for i, t in enumerate([*texts, texts[3]])}
+    mean = sum(map(len, words.values())) / len(words)
+
+    def bm25(item: list[str], passage: set[str]) -> float:
+        total = 0.0
+        for word in set(item) & passage:
+            holders, count = sum(word in w for w in words.values()), item.count(word)
+            size = 1.2 * (0.25 + 0.75 * len(item) / mean)
+            total += math.log(1 + (len(words) - holders + 0.5) / (holders + 0.5)) * (
+                count * 2.2 / (count + size))
+        return total
+
+    def found() -> list[tuple[int, int, float]]:
+        rows = decontamination.find_items(docs, items, overlap=0.5).collect()
+        return sorted((r["doc_id"], r["item_id"], round(r["score"], 6)) for r in rows)
+
+    whole = found()
+    expected = [(i, i) for i in range(9)] + [(3, 3), (90, 2), (92, 5)]
+    assert [row[:2] for row in whole] == sorted(expected)
+    passage = {w.strip("?.") for w in changed}
+    share = bm25(words[2], passage) / bm25(words[2], set(words[2]))
+    assert [s for d, _, s in whole if d == 90] == [pytest.approx(share, abs=1e-5)] and share < 0.99
+    assert all(s == pytest.approx(1) for d, _, s in whole if d != 90)
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 3)
+    monkeypatch.setattr(decontamination, "PASS_ITEMS", 11)
+    assert found() == whole
+
+
 def test_clean_rows_stay_beside_contaminated_ones_of_the_same_id(spark):
     item = "Which of the seven rivers runs through the old town? The narrow green one."
     rows = [(None, item), (None, "clean"), (5, f"First. {item}"), (5, "clean too"), (5, None), (6, item)]
@@ -248,13 +286,24 @@ def test_samples_do_not_depend_on_neighbouring_texts():
 
 
 def test_unigram_pieces_keep_their_probabilities(tmp_path):
-    import sentencepiece
-
-    sentencepiece.SentencePieceTrainer.train(
-        sentence_iterator=iter([made_up_text(i, 30) for i in range(200)]), vocab_size=330,
-        model_prefix=str(tmp_path / "unigram"), model_type="unigram", byte_fallback=True,
-        minloglevel=2)
-    vocab = segment_samples.vocabulary(str(tmp_path / "unigram.model"))
+    from sentencepiece import sentencepiece_model_pb2
+
+    # A model with a few pieces and probabilities, made up for the test.
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    model.trainer_spec.byte_fallback = True
+    model.normalizer_spec.name = "identity"
+    model.normalizer_spec.remove_extra_whitespaces = False
+    kinds = model.SentencePiece
+    for piece, score, kind in [
+            ("<unk>", 0, kinds.UNKNOWN), ("<s>", 0, kinds.CONTROL), ("</s>", 0, kinds.CONTROL),
+            *[(f"<0x{i:02X}>", 0, kinds.BYTE) for i in range(256)],
+            *[(c, -6 - i / 4, kinds.NORMAL) for i, c in enumerate("▁alph")],
+            ("▁al", -3.5, kinds.NORMAL), ("pha", -2.25, kinds.NORMAL), ("▁alpha", -5, kinds.NORMAL)]:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    file = tmp_path / "unigram.model"
+    file.write_bytes(model.SerializeToString())
+    vocab = segment_samples.vocabulary(str(file))
     (first, log_first, _), (second, log_second, _) = segment_samples.sample_texts(
         ["alpha"], [1], vocab, 2)[0]
     scores = [sum(map(vocab.processor.get_score, pieces.tolist())) for pieces in (first, second)]
