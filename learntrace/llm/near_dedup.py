@@ -14,7 +14,8 @@ rarest shingles early enough to reach the threshold, so no link between candidat
 
 Defined results: texts with fewer than five words match when their words are the same,
 texts without words when they are the same but for outer white space; a null text counts
-as empty, and all empty texts are one class.
+as empty, and all empty texts are one class.  The smallest id of a class stays, and of
+repeated rows one.  An empty table gives no rows, and other columns may have any name.
 """
 
 from __future__ import annotations

@@ -6,7 +6,9 @@ language of the labelled texts, also inside longer words.  See
 
 Defined results: null and empty texts get the score of a text without n-grams of
 either class; repeated rows get equal scores; a row with a null id is scored but
-never learnt from.
+never learnt from; a score of exactly 0.5 counts as toxic; an empty table gives no
+rows; ``drop_toxic`` takes columns of any name.  Texts of any length are scored whole, so a
+short toxic passage weighs less in a long clean text.
 """
 
 from __future__ import annotations
