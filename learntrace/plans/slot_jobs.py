@@ -1,8 +1,8 @@
 """Per-slot time features of training windows and evaluation contexts, and
 per-window losses, with their reference SQL (DuckDB).
 
-Features are computed on each example's arrays and then exploded to one row
-per slot, so none of these jobs shuffles the examples again.
+An example becomes one row per slot, with what its slots share worked out
+before, so none of these jobs shuffles the examples again.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from learntrace.functions import time_features as tf
 from learntrace.operators import metrics as mt
+from learntrace.operators import pairs as pr
 from learntrace.operators import sequences as sq
 from learntrace.operators.scaling import Scaling
 from learntrace.plans.example_jobs import (
@@ -38,50 +39,71 @@ def explode_slots(examples: DataFrame, keys: list[str], arrays: dict[str, Column
                       *[F.col(f"_z.{n}").alias(n) for n in arrays])
 
 
-def _lag(ex: DataFrame) -> Column:
-    return tf.window_lag_minutes(F.col("timestamp"), F.col("attention_mask"))
+def timed_slots(ex: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per slot: ``keys``, ``slot``, ``real``, ``elapsed_time``, ``lag_minutes`` and ``position``.
+
+    The same lags and positions as the array functions of ``time_features``, but looked up slot by
+    slot in the example's distinct times, which are found once per example.
+    """
+    n = pr.real_slots()
+    last = F.element_at("timestamp", -1)
+    examples = ex.select(
+        *keys, n.alias("_n"), F.array_distinct(F.slice("timestamp", F.lit(1), n)).alias("_times"),
+        (F.get("timestamp", F.lit(0)) > last).cast("int").alias("_offset"),
+        F.arrays_zip("timestamp", "elapsed_time").alias("_slots"))
+    slots = examples.select(*keys, "_n", "_times", "_offset", F.posexplode("_slots").alias("slot", "_slot"))
+    ranked = slots.withColumns({
+        "real": F.col("slot") < F.col("_n"),
+        "_rank": F.array_position("_times", F.col("_slot.timestamp")).cast("int")})
+    gap = F.col("_slot.timestamp") - F.get("_times", F.col("_rank") - 2)
+    lag = F.least(gap.cast("double") / F.lit(tf.MS_PER_MINUTE), F.lit(tf.DAY_MINUTES))
+    position = F.when(F.col("real"), F.col("_rank") - 1).otherwise(F.greatest(F.size("_times") - 1, F.lit(0)))
+    return ranked.select(
+        *keys, "slot", "real", F.col("_slot.elapsed_time").alias("elapsed_time"),
+        F.when(F.col("real") & (F.col("_rank") > 1), lag).otherwise(F.lit(0.0)).alias("lag_minutes"),
+        (F.col("_offset") + position).alias("position"))
+
+
+def training_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timed_slots(build_training_examples(Tables(spark, data_dir)), TRAIN_KEYS)
 
 
 def window_lag_minutes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes since the previous distinct time in each training window, per slot."""
-    ex = build_training_examples(Tables(spark, data_dir))
-    return explode_slots(ex, TRAIN_KEYS, {"lag_minutes": _lag(ex)})
+    return training_slots(spark, data_dir).select(*TRAIN_KEYS, "slot", "lag_minutes")
 
 
 def window_position_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position counter per slot that advances only when time moves forward."""
-    ex = build_training_examples(Tables(spark, data_dir))
-    return explode_slots(ex, TRAIN_KEYS, {
-        "position": tf.position_ids(F.col("timestamp"), F.col("attention_mask"))})
+    return training_slots(spark, data_dir).select(*TRAIN_KEYS, "slot", "position")
+
+
+def continuous_inputs() -> list[Column]:
+    return [tf.log_lag(F.col("lag_minutes")).alias("log_lag"),
+            tf.clamp_elapsed(F.col("elapsed_time")).alias("elapsed")]
 
 
 def numeric_time_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """log(1 + lag minutes) and elapsed seconds clamped to [0, 300], per slot."""
-    ex = build_training_examples(Tables(spark, data_dir))
-    return explode_slots(ex, TRAIN_KEYS, {
-        "log_lag": F.transform(_lag(ex), tf.log_lag),
-        "elapsed": F.transform("elapsed_time", lambda e: tf.clamp_elapsed(e))})
+    return training_slots(spark, data_dir).select(*TRAIN_KEYS, "slot", *continuous_inputs())
 
 
 def lag_time_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discrete lag bucket per slot of the training windows."""
-    ex = build_training_examples(Tables(spark, data_dir))
-    return explode_slots(ex, TRAIN_KEYS, {"lag_bucket": F.transform(_lag(ex), tf.lag_bucket)})
+    return training_slots(spark, data_dir).select(
+        *TRAIN_KEYS, "slot", tf.lag_bucket(F.col("lag_minutes")).alias("lag_bucket"))
 
 
 def elapsed_time_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discrete elapsed-time bucket per slot of the training windows."""
     ex = build_training_examples(Tables(spark, data_dir))
-    return explode_slots(ex, TRAIN_KEYS, {
-        "elapsed_bucket": F.transform("elapsed_time", lambda e: tf.elapsed_bucket(e))})
+    return explode_slots(ex, TRAIN_KEYS, {"e": F.col("elapsed_time")}).select(
+        *TRAIN_KEYS, "slot", tf.elapsed_bucket(F.col("e")).alias("elapsed_bucket"))
 
 
 def time_inputs(ex: DataFrame, keys: list[str]) -> DataFrame:
     """``log_lag`` and ``elapsed``, the two continuous time inputs, of every real slot."""
-    return explode_slots(ex, keys, {
-        "log_lag": F.transform(_lag(ex), tf.log_lag),
-        "elapsed": F.transform("elapsed_time", lambda e: tf.clamp_elapsed(e)),
-        "m": F.col("attention_mask")}).filter("m = 1")
+    return timed_slots(ex, keys).where("real").select(*keys, "slot", *continuous_inputs())
 
 
 def scaled_inputs(slots: DataFrame, keys: list[str], scaling: Scaling) -> DataFrame:
@@ -108,13 +130,9 @@ def standardized_evaluation_features_job(spark: SparkSession, data_dir: str) ->
 
 def evaluation_slot_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag, lag bucket, elapsed bucket and position for every evaluation slot."""
-    ex = build_evaluation_examples(Tables(spark, data_dir))
-    lag = _lag(ex)
-    return explode_slots(ex, ["row_id"], {
-        "lag_minutes": lag,
-        "lag_bucket": F.transform(lag, tf.lag_bucket),
-        "elapsed_bucket": F.transform("elapsed_time", lambda e: tf.elapsed_bucket(e)),
-        "position": tf.position_ids(F.col("timestamp"), F.col("attention_mask"))})
+    slots = timed_slots(build_evaluation_examples(Tables(spark, data_dir)), ["row_id"])
+    return slots.select("row_id", "slot", "lag_minutes", tf.lag_bucket(F.col("lag_minutes")).alias("lag_bucket"),
+                        tf.elapsed_bucket(F.col("elapsed_time")).alias("elapsed_bucket"), "position")
 
 
 def previous_view_lag_minutes_job(spark: SparkSession, data_dir: str) -> DataFrame:
