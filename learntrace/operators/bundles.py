@@ -1,18 +1,20 @@
 """Bundle-level features: rows answered or viewed together share one bundle.
 
 A bundle is the set of rows sharing ``(user_id, timestamp, task_container_id)``.
-A user's bundles are ordered by ``(timestamp, smallest row_id)``.  Features are
-computed once per bundle (an aggregate that shrinks the data before any
-ordering work) and joined back to the rows on the bundle key.
+A user's bundles are ordered by ``(timestamp, smallest row_id)``.  The log's rows
+move once, to their user, where window functions find each bundle's neighbors.
+Very large histories are spread over many tasks instead: their features are
+computed once per bundle and joined back to the rows on the bundle key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learntrace.operators.cleaning import questions_only
-from learntrace.operators.ordering import number_within, with_neighbor
+from learntrace.operators.cleaning import distinct_deliveries, nan_to_null, questions_only
+from learntrace.operators.ordering import large_groups, number_within, separate, with_neighbor
+from learntrace.session import materialize
 
 BUNDLE_KEY = ["user_id", "timestamp", "task_container_id"]
 
@@ -49,14 +51,6 @@ def bundle_time_lag(bundles: DataFrame) -> DataFrame:
                    F.lit(0)).cast("long").alias("time_lag"))
 
 
-def time_lag(log: DataFrame) -> DataFrame:
-    """``(row_id, time_lag)`` for every log row, lectures included."""
-    lags = bundle_time_lag(distinct_bundles(log))
-    rows = log.select("row_id", *BUNDLE_KEY).withColumn(
-        "task_container_id", F.col("task_container_id").cast("int"))
-    return rows.join(lags, BUNDLE_KEY, "left").select("row_id", "time_lag")
-
-
 def question_bundle_realignment(log: DataFrame) -> DataFrame:
     """Per question bundle: the next question bundle's ``prior_*`` values.
 
@@ -78,18 +72,66 @@ def question_bundle_realignment(log: DataFrame) -> DataFrame:
         F.col("next_prior_question_had_explanation").alias("question_had_explanation"))
 
 
-def realigned_prior_features(log: DataFrame) -> DataFrame:
-    """``(row_id, question_elapsed_time, question_had_explanation)`` per log row.
-
-    Rows whose bundle key has no question rows (lectures viewed alone) get NULL.
-    """
-    rows = log.select("row_id", *BUNDLE_KEY).withColumn(
-        "task_container_id", F.col("task_container_id").cast("int"))
-    return rows.join(question_bundle_realignment(log), BUNDLE_KEY, "left").select(
-        "row_id", "question_elapsed_time", "question_had_explanation")
-
-
 def attach_bundle_features(log: DataFrame, bundle_features: DataFrame) -> DataFrame:
     """Left-join bundle-level columns onto each row by the bundle key."""
     rows = log.withColumn("task_container_id", F.col("task_container_id").cast("int"))
     return rows.join(bundle_features, BUNDLE_KEY, "left")
+
+
+def with_bundle_features(log: DataFrame) -> DataFrame:
+    """The log, each delivery once, with ``time_lag``, ``question_elapsed_time`` and
+    ``question_had_explanation`` of every row's bundle.
+
+    Rows whose bundle has no question rows (lectures viewed alone) get NULL for the last two.
+    """
+    log = log.withColumns({
+        "prior_question_elapsed_time": nan_to_null("prior_question_elapsed_time"),
+        "task_container_id": F.col("task_container_id").cast("int")})
+    small, large = separate(log, "user_id", large_groups(log, "user_id"))
+    featured = _features_by_user(small)
+    return featured if large is None else featured.unionByName(_spread_features(large))
+
+
+def _features_by_user(log: DataFrame) -> DataFrame:
+    user, moment, bundle = (Window.partitionBy(*BUNDLE_KEY[:n]) for n in (1, 2, 3))
+    repeated = F.col("row_id") == F.lag("row_id").over(bundle.orderBy("row_id"))
+    rows = log.repartition("user_id").withColumn("_repeated", F.coalesce(repeated, F.lit(False))) \
+        .where("not _repeated")
+    asked = F.when(F.col("content_type_id") == 0, F.col("row_id"))
+    rows = rows.withColumns({
+        "_previous": F.max("timestamp").over(
+            user.orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)),
+        "_opens": F.min("row_id").over(bundle) == F.min("row_id").over(moment),
+        "_asked": F.min(asked).over(bundle)})
+    # Only the first of several bundles at one time has a lag.
+    lag = F.when(F.col("_opens"), F.col("timestamp") - F.col("_previous"))
+    # Going back in time, the last first row seen before a bundle is that of the next question bundle.
+    first = F.col("row_id") == F.col("_asked")
+    rows = rows.withColumn("_first", F.when(first, F.struct(
+        "prior_question_elapsed_time", "prior_question_had_explanation")))
+    later = user.orderBy(F.desc("timestamp"), F.desc("_asked"), F.col("_first").isNotNull()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_next", F.last("_first", ignorenulls=True).over(later))
+    following = F.when(F.col("_asked").isNotNull(), F.col("_next"))
+    return rows.select(
+        *log.columns, F.coalesce(lag, F.lit(0)).cast("long").alias("time_lag"),
+        following["prior_question_elapsed_time"].alias("question_elapsed_time"),
+        following["prior_question_had_explanation"].alias("question_had_explanation"))
+
+
+def _spread_features(log: DataFrame) -> DataFrame:
+    """``with_bundle_features`` of very large histories."""
+    log = materialize(distinct_deliveries(log), "log")
+    rows = attach_bundle_features(log, bundle_time_lag(distinct_bundles(log)))
+    return attach_bundle_features(rows, question_bundle_realignment(log))
+
+
+def time_lag(log: DataFrame) -> DataFrame:
+    """``(row_id, time_lag)`` for every log row, lectures included."""
+    return with_bundle_features(log).select("row_id", "time_lag")
+
+
+def realigned_prior_features(log: DataFrame) -> DataFrame:
+    """``(row_id, question_elapsed_time, question_had_explanation)`` per log row."""
+    return with_bundle_features(log).select(
+        "row_id", "question_elapsed_time", "question_had_explanation")

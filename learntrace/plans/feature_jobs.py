@@ -12,7 +12,7 @@ from learntrace.operators import history as hs
 from learntrace.operators.cleaning import questions_only
 from learntrace.operators.ordering import large_groups
 from learntrace.plans.tables import CLEAN_LOG_CTE, Tables
-from learntrace.session import materialize, new_output_dir
+from learntrace.session import new_output_dir
 
 
 def bundle_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ FROM firsts f JOIN counts c USING (user_id, "timestamp", task_container_id)"""
 
 def time_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milliseconds since the user's previous bundle, for every log row."""
-    return bd.time_lag(Tables(spark, data_dir).log())
+    return bd.time_lag(Tables(spark, data_dir).raw_log())
 
 
 # Reference SQL: bundle lag over all rows of a user, ordered by (timestamp, first row).
@@ -59,7 +59,7 @@ FROM log l JOIN lagged b USING (user_id, "timestamp", task_container_id)"""
 
 def realigned_prior_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior-bundle elapsed time and explanation moved onto the bundle they describe."""
-    return bd.realigned_prior_features(Tables(spark, data_dir).log())
+    return bd.realigned_prior_features(Tables(spark, data_dir).raw_log())
 
 
 # Reference SQL: the next question bundle's prior_* values, from its first row.
@@ -83,10 +83,7 @@ FROM log l LEFT JOIN nxt n USING (user_id, "timestamp", task_container_id)"""
 
 def interaction_features(log: DataFrame, questions: DataFrame) -> DataFrame:
     """Question rows with bundle lag, realigned prior values, shifted ids and part."""
-    lags = bd.bundle_time_lag(bd.distinct_bundles(log))
-    realigned = bd.question_bundle_realignment(log)
-    q = bd.attach_bundle_features(questions_only(log), lags)
-    q = q.join(realigned, bd.BUNDLE_KEY, "left")
+    q = questions_only(bd.with_bundle_features(log))
     parts = questions.select(F.col("question_id").alias("_qid"),
                              (F.col("part") + F.lit(1)).alias("part"))
     q = q.join(parts, F.col("content_id").cast("int") == F.col("_qid"), "left")
@@ -102,8 +99,7 @@ def interaction_feature_table_job(spark: SparkSession, data_dir: str) -> DataFra
     """Feature table of question rows, written under the shared output folder."""
     t = Tables(spark, data_dir)
     path = new_output_dir(spark, "interaction_features")
-    # The log is read three times below, so its repeated deliveries are removed once.
-    interaction_features(materialize(t.log(), "log"), t.questions()).write.parquet(path)
+    interaction_features(t.raw_log(), t.questions()).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learntrace.functions import time_features as tf
+from learntrace.operators import bundles as bd
 from learntrace.operators import ordering
 from learntrace.operators import sequences as sq
 from learntrace.operators.history import point_in_time_features
@@ -21,7 +22,8 @@ def _tables(spark):
     return {"split": split.select("row_id", "vt", "split", "is_epoch_valid"),
             "windows": sq.training_windows(train, t.questions(), 20, 20),
             "contexts": sq.evaluation_contexts(split, t.questions(), 20),
-            "features": point_in_time_features(split)}
+            "features": point_in_time_features(split),
+            "bundles": bd.with_bundle_features(t.raw_log())}
 
 
 def test_large_histories_give_the_same_rows(spark, monkeypatch):
@@ -41,6 +43,12 @@ def test_rows_move_once(spark, build):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_bundle_features_move_rows_once(spark):
+    features = bd.with_bundle_features(Tables(spark, data_dir("sf0.001")).raw_log())
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_positions_of_a_long_example(spark):
     """Values shared by all slots are worked out once; once per slot would take minutes here."""
     n = 6000
