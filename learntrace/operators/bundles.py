@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learntrace.operators.cleaning import distinct_deliveries, nan_to_null, questions_only
-from learntrace.operators.ordering import large_groups, number_within, separate, with_neighbor
+from learntrace.operators.ordering import group_sizes, number_within, separate, with_neighbor
 from learntrace.session import materialize
 
 BUNDLE_KEY = ["user_id", "timestamp", "task_container_id"]
@@ -87,7 +87,7 @@ def with_bundle_features(log: DataFrame) -> DataFrame:
     log = log.withColumns({
         "prior_question_elapsed_time": nan_to_null("prior_question_elapsed_time"),
         "task_container_id": F.col("task_container_id").cast("int")})
-    small, large = separate(log, "user_id", large_groups(log, "user_id"))
+    small, large = separate(log, "user_id", group_sizes(log, "user_id"))
     featured = _features_by_user(small)
     return featured if large is None else featured.unionByName(_spread_features(large))
 
@@ -95,7 +95,7 @@ def with_bundle_features(log: DataFrame) -> DataFrame:
 def _features_by_user(log: DataFrame) -> DataFrame:
     user, moment, bundle = (Window.partitionBy(*BUNDLE_KEY[:n]) for n in (1, 2, 3))
     repeated = F.col("row_id") == F.lag("row_id").over(bundle.orderBy("row_id"))
-    rows = log.repartition("user_id").withColumn("_repeated", F.coalesce(repeated, F.lit(False))) \
+    rows = log.withColumn("_repeated", F.coalesce(repeated, F.lit(False))) \
         .where("not _repeated")
     asked = F.when(F.col("content_type_id") == 0, F.col("row_id"))
     rows = rows.withColumns({

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from learntrace.operators import bundles as bd
 from learntrace.operators import history as hs
 from learntrace.operators.cleaning import questions_only
-from learntrace.operators.ordering import large_groups
+from learntrace.operators.ordering import group_sizes
 from learntrace.plans.tables import CLEAN_LOG_CTE, Tables
 from learntrace.session import new_output_dir
 
@@ -119,7 +119,7 @@ WHERE l.content_type_id = 0"""
 def point_in_time_user_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """History features of every question row from strictly earlier times only."""
     t = Tables(spark, data_dir)
-    return hs.point_in_time_features(t.question_log(), large=large_groups(t.raw_log(), "user_id"))
+    return hs.point_in_time_features(t.question_log(), sizes=group_sizes(t.raw_log(), "user_id"))
 
 
 POINT_IN_TIME_USER_FEATURES_SQL = CLEAN_LOG_CTE + """,

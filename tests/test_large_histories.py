@@ -57,3 +57,19 @@ def test_positions_of_a_long_example(spark):
                                 F.array_repeat(F.lit(1.0), n).alias("mask"))
     got = row.select(tf.position_ids(F.col("ts"), F.col("mask")).alias("p")).first()["p"]
     assert got == [i // 2 for i in range(n)]
+
+
+@pytest.mark.parametrize("build", [sq.training_windows, sq.evaluation_contexts])
+def test_the_catalog_never_makes_rows_move_again(spark, monkeypatch, build):
+    """Neither a catalog above the broadcast threshold nor many rows add a shuffle to the one on the user."""
+    monkeypatch.setattr(ordering, "TASK_ROWS", 100)
+    t = Tables(spark, data_dir("sf0.001"))
+    split, _, _ = split_questions(t)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = build(split, t.questions())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert f", {split.count() // 100})" in plan
