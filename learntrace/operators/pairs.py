@@ -123,37 +123,6 @@ def pooled_history(pairs: DataFrame, vectors: DataFrame, keys: list[str]) -> Dat
         (F.sum(F.col("_w") * F.col("k_target")) / F.sum("_w")).alias("pooled"))
 
 
-def target_pool(contexts: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Per evaluation context: weighted mean of the answers in its real slots before
-    the target; NULL without keys."""
-    t_slot = (F.aggregate("decoder_attention_mask", F.lit(0.0), lambda a, m: a + m)
-              - F.lit(1)).cast("int")
-    base = contexts.select("row_id", "input_ids", "timestamp", "response_ids",
-                           "attention_mask", t_slot.alias("_t"))
-    keys = base.select("*", F.explode(F.when(
-        F.col("_t") > 0, F.sequence(F.lit(0), F.col("_t") - F.lit(1)))
-        .otherwise(F.array().cast("array<int>"))).alias("_k"))
-    keys = keys.filter(F.get(F.col("attention_mask"), F.col("_k")) == 1)
-    keys = keys.withColumns({
-        "_tt": F.get(F.col("input_ids"), F.col("_t")),
-        "_kt": F.get(F.col("input_ids"), F.col("_k")),
-        "_v": (F.get(F.col("response_ids"), F.col("_k") + F.lit(1)) - F.lit(2)).cast("double"),
-        "_lag": F.greatest(F.get(F.col("timestamp"), F.col("_t"))
-                           - F.get(F.col("timestamp"), F.col("_k")), F.lit(0)).cast("double")
-        / F.lit(tf.MS_PER_MINUTE),
-    })
-    keys = join_vectors(keys, F.col("_tt"), "_vt", vectors)
-    keys = join_vectors(keys, F.col("_kt"), "_vk", vectors)
-    keys = keys.withColumn("_ratio", dot(F.col("_vt"), F.col("_vk"))
-                           / tf.time_decay_scale(F.col("_lag")))
-    keys = keys.withColumn("_w", relative_weight("_ratio", ["row_id"]))
-    agg = keys.groupBy("row_id").agg(
-        F.count(F.lit(1)).alias("n_keys"),
-        (F.sum(F.col("_w") * F.col("_v")) / F.sum("_w")).alias("pooled"))
-    return contexts.select("row_id").join(agg, "row_id", "left").select(
-        "row_id", F.coalesce("n_keys", F.lit(0)).cast("long").alias("n_keys"), "pooled")
-
-
 def vector_matrix(vectors: DataFrame):
     """Token-indexed matrix of question vectors (row ``question_id + 2``).
 
@@ -231,3 +200,45 @@ def pooled_history_kernel(examples: DataFrame, vectors: DataFrame, keys: list[st
 
     cols = [*keys, "input_ids", "timestamp", "target", "attention_mask"]
     return examples.select(*cols).mapInArrow(run, schema)
+
+
+def target_pool(contexts: DataFrame, vectors: DataFrame, chunk: int = 512) -> DataFrame:
+    """Per evaluation context: weighted mean of the answers in its real slots before
+    the target; NULL without keys.
+
+    A context is one row, so its keys are weighed where the row is and none of them moves.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    columns = ["input_ids", "timestamp", "response_ids", "attention_mask", "decoder_attention_mask"]
+    known = vectors.withColumn("vector", F.transform("vector", lambda x: F.coalesce(x, F.lit(0.0).cast("float"))))
+    mat = contexts.sparkSession.sparkContext.broadcast(vector_matrix(known))
+    math_sqrt_dim = float(VECTOR_DIM) ** 0.5
+
+    def pool(batch):
+        m = mat.value
+        ids, ts, answers, real, told = (_lists(batch, c) for c in columns)
+        ids, rows = ids.astype(np.int64), np.arange(len(ids))
+        target = told.sum(axis=1).astype(int) - 1
+        keys = (np.arange(ids.shape[1]) < target[:, None]) & (real == 1)
+        v = m[np.clip(ids, 0, len(m) - 1)] * (ids < len(m))[..., None]
+        sim = np.einsum("bkd,bd->bk", v, v[rows, target])
+        lag = np.maximum(ts[rows, target][:, None] - ts, 0) / tf.MS_PER_MINUTE
+        ratio = np.where(keys, sim / (math_sqrt_dim + 2.5 - 2.5 / (lag + 1.0)), -np.inf)
+        top = ratio.max(axis=1, keepdims=True)
+        w = np.exp(ratio - np.where(np.isfinite(top), top, 0.0))
+        # The answer given in a slot is the next slot's response token.
+        given = np.where(keys, np.roll(answers, -1, axis=1) - 2, 0.0)
+        n_keys = keys.sum(axis=1)
+        pooled = (w * given).sum(axis=1) / np.where(n_keys > 0, w.sum(axis=1), 1.0)
+        return pa.RecordBatch.from_arrays(
+            [batch.column("row_id"), pa.array(n_keys.astype(np.int64)), pa.array(pooled, mask=n_keys == 0)],
+            names=["row_id", "n_keys", "pooled"])
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, chunk):
+                yield pool(batch.slice(start, chunk))
+
+    return contexts.select("row_id", *columns).mapInArrow(run, "row_id bigint, n_keys bigint, pooled double")

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 
 from learntrace.operators.metrics import compare_runs
-from learntrace.operators.pairs import causal_pairs, pooled_history, pooled_history_kernel
+from learntrace.operators.pairs import (causal_pairs, pooled_history, pooled_history_kernel,
+                                        target_pool)
 from learntrace.operators.scaling import Scaling
 from learntrace.plans.scoring import (EXAMPLE_COLUMNS, answer_balance_scorer, cut_batches,
                                       target_probabilities)
@@ -92,3 +93,15 @@ def test_pooled_history_hides_answers_of_the_same_time(spark):
         rows = {r["q_slot"]: (r["n_keys"], r["pooled"]) for r in found.collect()}
         assert {q: n for q, (n, _) in rows.items()} == {1: 1, 2: 1, 3: 3}
         assert rows[1][1] == rows[2][1] == 1.0 and 0 < rows[3][1] < 1
+
+
+def test_target_pool_moves_no_keys(spark):
+    """A context is weighed where it is: nothing is shuffled by row or question."""
+    contexts = spark.range(2).selectExpr(
+        "id as row_id", "array(2, 3, 0) as input_ids", "array(0L, 60000L, -1L) as timestamp",
+        "array(1, 3, 0) as response_ids", "array(1, 1, 0) as attention_mask",
+        "array(1, 1, 0) as decoder_attention_mask")
+    vectors = spark.createDataFrame([(0, [1.0, None])], "question_id int, vector array<float>")
+    pooled = target_pool(contexts, vectors)
+    assert "Exchange" not in pooled._jdf.queryExecution().executedPlan().toString()
+    assert pooled.collect() == [(0, 1, 1.0), (1, 1, 1.0)]
