@@ -28,39 +28,28 @@ STATE_SCHEMA = ("ts array<bigint>, tc array<int>, first_row array<bigint>, "
 OUTPUT_SCHEMA = "user_id int, timestamp bigint, task_container_id int, time_lag bigint"
 
 
-def bundle_lags(bundles: pd.DataFrame) -> pd.DataFrame:
-    """Sorted bundles of one user with ``lag`` = gap to the previous bundle (>= 0)."""
-    b = bundles.sort_values(["ts", "first_row"], kind="mergesort").reset_index(drop=True)
-    gaps = b["ts"].diff().fillna(0).clip(lower=0).astype(np.int64)
-    return b.assign(lag=gaps)
-
-
 def update_user(key: tuple, batches: Iterator[pd.DataFrame],
                 state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge this batch's rows into the user's bundles and emit changed lags."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    new = rows.groupby(["timestamp", "task_container_id"], as_index=False)["row_id"].min() \
-        .rename(columns={"timestamp": "ts", "task_container_id": "tc", "row_id": "first_row"})
-    if state.exists:
-        ts, tc, first_row, lag = state.get
-        old = pd.DataFrame({"ts": ts, "tc": tc, "first_row": first_row, "old_lag": lag})
-    else:
-        old = pd.DataFrame({"ts": [], "tc": [], "first_row": [], "old_lag": []})
-    merged = pd.concat([old[["ts", "tc", "first_row"]], new], ignore_index=True)
-    merged = merged.astype({"ts": np.int64, "tc": np.int32, "first_row": np.int64})
-    merged = merged.groupby(["ts", "tc"], as_index=False)["first_row"].min()
-    fresh = bundle_lags(merged)
-    cmp = fresh.merge(old[["ts", "tc", "old_lag"]].astype({"ts": np.int64, "tc": np.int32}),
-                      on=["ts", "tc"], how="left")
-    changed = cmp[cmp["old_lag"].isna() | (cmp["old_lag"] != cmp["lag"])]
-    state.update((fresh["ts"].tolist(), fresh["tc"].tolist(), fresh["first_row"].tolist(),
-                  fresh["lag"].tolist()))
+    parts = [tuple(b[c].to_numpy() for c in ("timestamp", "task_container_id", "row_id")) for b in batches]
+    arrived = sum(len(p[0]) for p in parts)
+    *known, known_lag = map(np.array, state.get) if state.exists else ([],) * 4
+    ts, tc, first_row = (np.concatenate([*some]).astype(np.int64) for some in zip(known, *parts))
+    lag = np.concatenate([known_lag, np.full(arrived, -1)]).astype(np.int64)
+    # Rows of a bundle side by side, the smallest row id first.
+    order = np.lexsort((first_row, tc, ts))
+    ts, tc, first_row = ts[order], tc[order], first_row[order]
+    starts = np.flatnonzero(np.append(True, (np.diff(ts) != 0) | (np.diff(tc) != 0)))
+    before = np.maximum.reduceat(lag[order], starts)  # -1: the bundle is new
+    ts, tc, first_row = ts[starts], tc[starts], first_row[starts]
+    order = np.lexsort((first_row, ts))
+    ts, tc, first_row, before = ts[order], tc[order], first_row[order], before[order]
+    lag = np.diff(ts, prepend=ts[0])
+    state.update((ts.tolist(), tc.tolist(), first_row.tolist(), lag.tolist()))
+    changed = lag != before
     yield pd.DataFrame({
-        "user_id": np.full(len(changed), key[0], dtype=np.int32),
-        "timestamp": changed["ts"].astype(np.int64).to_numpy(),
-        "task_container_id": changed["tc"].astype(np.int32).to_numpy(),
-        "time_lag": changed["lag"].astype(np.int64).to_numpy(),
-    })
+        "user_id": np.full(changed.sum(), key[0], dtype=np.int32), "timestamp": ts[changed],
+        "task_container_id": tc[changed].astype(np.int32), "time_lag": lag[changed]})
 
 
 def start_time_lag(spark: SparkSession, source: str, root: str, file_glob: str | None = None,
@@ -70,7 +59,7 @@ def start_time_lag(spark: SparkSession, source: str, root: str, file_glob: str |
     stream = read_log_stream(spark, source, file_glob, max_files_per_trigger).select(
         "row_id", "user_id", "timestamp",
         F.col("task_container_id").cast("int").alias("task_container_id"))
-    lags = stream.groupBy("user_id").applyInPandasWithState(
+    lags = stream.dropna().groupBy("user_id").applyInPandasWithState(
         update_user, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:

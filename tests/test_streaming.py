@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from learntrace.operators import bundles as bd
@@ -17,7 +18,7 @@ from learntrace.session import new_output_dir
 from learntrace.sources.ingest import validate_interactions
 from learntrace.streaming.ingest import IngestPaths, run_ingest
 from learntrace.streaming.question_stats import run_question_stats
-from learntrace.streaming.time_lag import run_time_lag
+from learntrace.streaming.time_lag import run_time_lag, update_user
 from learntrace.streaming.user_features import run_scores, run_user_features
 from tests.compare import assert_same, data_dir
 
@@ -101,3 +102,25 @@ def test_streamed_scores_equal_batch_scores(spark, tmp_path):
     _write_round2(src, later)
     got = run_scores(spark, _files(src), root, *saved, max_files_per_trigger=1)
     assert_same(got, md.probabilities(saved[0], features).toPandas(), tol=1e-12, key=["row_id"])
+
+
+class _State:
+    """Keeps one user's bundles between calls, as a stream does."""
+    exists = False
+
+    def update(self, values):
+        self.get, self.exists = values, True
+
+
+def test_a_late_row_changes_only_the_lags_next_to_it():
+    def lags(*rows):
+        batch = pd.DataFrame(rows, columns=["timestamp", "task_container_id", "row_id"])
+        found = pd.concat(update_user((7,), iter([batch]), state))
+        return {(r.timestamp, r.task_container_id): r.time_lag for r in found.itertuples()}
+
+    state = _State()
+    assert lags((0, 0, 1), (100, 1, 2), (100, 1, 3), (300, 2, 9)) == {(0, 0): 0, (100, 1): 100, (300, 2): 200}
+    assert lags((250, 5, 4), (0, 0, 1)) == {(250, 5): 150, (300, 2): 50}
+    # Of two bundles at one time the one with the smaller row id comes first.
+    assert lags((300, 8, 5)) == {(300, 8): 50, (300, 2): 0}
+    assert lags((300, 8, 5)) == {}
