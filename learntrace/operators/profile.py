@@ -1,20 +1,21 @@
 """Profiling of the log: health summary, column statistics and value domains.
 
-Exact quartiles are order statistics: values of all numeric columns are put
-in one long table, counted per distinct value, and the distinct values are
-numbered within each column with the range-partitioned ``number_within``, so
-even though there are only nine groups, no task holds a whole column.
+Exact quartiles are order statistics. A quantile sketch of each column leaves few
+values to be put in order, so no task holds a whole column and no column is shuffled.
 Moments are one partial + final aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learntrace.operators.bundles import BUNDLE_KEY
 from learntrace.operators.cleaning import nan_to_null
-from learntrace.operators.ordering import cumulative_within, number_within
+from learntrace.operators.ordering import SKETCH_ACCURACY
+from learntrace.session import materialize
 
 NUMERIC_COLUMNS = [
     "row_id", "timestamp", "user_id", "content_id", "content_type_id",
@@ -27,9 +28,13 @@ DOMAIN_COLUMNS = ["content_type_id", "user_answer", "answered_correctly",
 
 def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column_name, value)`` for every non-NULL value of the given columns."""
-    wide = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    long = wide.unpivot([], columns, "column_name", "value")
-    return long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    return _numbers(df, columns).unpivot([], columns, "column_name", "value").where("value is not null")
+
+
+def _numbers(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns as doubles, NaN as NULL."""
+    return df.select(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c)
+                       for c in columns])
 
 
 def for_every_column(found: DataFrame, columns: list[str], count: str) -> DataFrame:
@@ -45,41 +50,47 @@ def numeric_moments(long: DataFrame) -> DataFrame:
         F.max("value").alias("max"))
 
 
-def exact_quantiles(long: DataFrame, counts: DataFrame,
+def exact_quantiles(df: DataFrame, counts: dict[str, int],
                     probs: list[tuple[float, str]] = QUARTILES) -> DataFrame:
     """Linearly interpolated quantiles at position ``p (n - 1)`` per column.
 
-    ``counts`` holds ``(column_name, count)``.  Values are first counted per
-    distinct value (a partial aggregate, so low-cardinality columns shrink to
-    a handful of rows); the distinct values are then numbered in order with
-    running counts, and each wanted position is read from the value whose
-    run of positions covers it.
+    ``counts`` holds each column's number of values ``n``. A quantile sketch gives two values
+    around each position. Values below them are only counted; the few between them are numbered.
     """
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-    numbered = number_within(per_value, "column_name", ["value"])
-    runs = cumulative_within(numbered, "column_name", ["c"])
-    pos = {name: F.lit(p) * (F.col("count") - F.lit(1)) for p, name in probs}
-    marks = counts.select("column_name", *[
-        e for name, p in pos.items() for e in (
-            F.floor(p).alias(f"lo_{name}"), F.ceil(p).alias(f"hi_{name}"),
-            (p - F.floor(p)).alias(f"fr_{name}"))])
-    joined = runs.join(F.broadcast(marks), "column_name")
-
-    def covers(position: str):
-        return (F.col("before_c") <= F.col(position)) & \
-            (F.col(position) < F.col("before_c") + F.col("c"))
-
-    keep = None
-    for name in pos:
-        cond = covers(f"lo_{name}") | covers(f"hi_{name}")
-        keep = cond if keep is None else keep | cond
-    picked = joined.filter(keep)
-    aggs = []
-    for name in pos:
-        lo = F.max(F.when(covers(f"lo_{name}"), F.col("value")))
-        hi = F.max(F.when(covers(f"hi_{name}"), F.col("value")))
-        aggs.append((lo + (hi - lo) * F.first(f"fr_{name}")).alias(name))
-    return picked.groupBy("column_name").agg(*aggs)
+    columns = [c for c, n in counts.items() if n]
+    if not columns:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, " + ", ".join(f"`{name}` double" for _, name in probs))
+    wide = _numbers(df, columns)
+    wanted = [(c, name, p * (counts[c] - 1)) for c in columns for p, name in probs]
+
+    def shares(column: str) -> list[float]:
+        slack = 2 / SKETCH_ACCURACY + 2 / counts[column]
+        return [min(max(p + side * slack, 0.0), 1.0) for p, _ in probs for side in (-1, 1)]
+
+    sketch = wide.agg(*[F.percentile_approx(c, shares(c), SKETCH_ACCURACY) for c in columns]).first()
+    bounds = [(low, high) for marks in sketch for low, high in zip(marks[::2], marks[1::2])]
+    passed = wide.agg(*[F.count_if(test) for (c, _, _), (low, high) in zip(wanted, bounds)
+                        for test in (F.col(c) < low, F.col(c) <= high)]).first()
+    marks = []
+    for (c, name, at), (low, high), below, reached in zip(wanted, bounds, passed[::2], passed[1::2]):
+        if not below <= math.floor(at) <= math.ceil(at) < reached:  # outside what the sketch promises
+            low, high, below = -math.inf, math.inf, 0
+        marks.append((c, name, at, low, high, below))
+    marks = F.broadcast(df.sparkSession.createDataFrame(
+        marks, "column_name string, name string, at double, low double, high double, below long"))
+    near = long_values(df, columns).join(marks, "column_name").where("value between low and high")
+    upto = Window.partitionBy("column_name", "name").orderBy("value")
+    runs = near.groupBy(*marks.columns, "value").agg(F.count(F.lit(1)).alias("c")).withColumn(
+        "upto", F.col("below") + F.sum("c").over(upto))
+
+    def value_at(position: Column) -> Column:
+        return F.min(F.when(F.col("upto") > position, F.col("value")))
+
+    low, high = value_at(F.floor("at")), value_at(F.ceil("at"))
+    found = runs.groupBy("column_name", "name", "at").agg(
+        (low + (high - low) * (F.col("at") - F.floor("at"))).alias("quantile"))
+    return found.groupBy("column_name").pivot("name", [name for _, name in probs]).agg(F.first("quantile"))
 
 
 def boolean_summary(df: DataFrame, column: str) -> DataFrame:
@@ -99,9 +110,9 @@ def boolean_summary(df: DataFrame, column: str) -> DataFrame:
 
 def describe_columns(q: DataFrame) -> DataFrame:
     """``(column_name, statistic, value)`` for the nine numeric columns and the flag."""
-    long = long_values(q, NUMERIC_COLUMNS)
-    moments = numeric_moments(long)
-    quantiles = exact_quantiles(long, moments.select("column_name", "count"))
+    q = materialize(q, "profiled")  # every statistic reads these rows
+    moments = materialize(numeric_moments(long_values(q, NUMERIC_COLUMNS)), "moments")
+    quantiles = exact_quantiles(q, {r["column_name"]: r["count"] for r in moments.collect()})
     numeric = for_every_column(moments.join(quantiles, "column_name"), NUMERIC_COLUMNS, "count").select(
         "column_name", *[F.col(c).cast("double").alias(c) for c in
                          ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]])
